@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for reports whose result plain SQL can state.
+
+Each query reads the landed tables, registered as views under their own names,
+and restates the report from scratch; the tests compare it with the Spark job.
+"""
+
+QUERIES: dict[str, str] = {}
