@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from rxtide.functions.calendar import quarter_of_index, year_of_index
 from rxtide.operators import holt_winters
 from rxtide.operators.features import FIRST_TEST_QUARTER, SERIES, series_window
+from rxtide.session import ship_package
 
 PREDICTION_COLUMNS = ("model", "fold", "state", "ingredient", "quarter_idx", "prescriptions",
                       "y_pred", "mase_scale", "ase")
@@ -179,6 +180,7 @@ def predict_ets(panel: DataFrame, min_train: int = 10,
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         return _ets_series(pdf, min_train, first_test_quarter)
 
+    ship_package(panel.sparkSession)
     return cols.groupBy(*SERIES).applyInPandas(per_series, schema=ETS_SCHEMA)
 
 
@@ -229,6 +231,7 @@ def forecast_with_intervals(history: DataFrame, horizon: int = 8, min_obs: int =
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         return _interval_series(pdf, horizon, min_obs)
 
+    ship_package(history.sparkSession)
     raw = cols.groupBy(*SERIES).applyInPandas(per_series, schema=INTERVAL_SCHEMA)
     band = F.lit(1.96) * F.col("sigma_log") * F.sqrt(F.col("h").cast("double"))
     return raw.select(

@@ -1,7 +1,7 @@
 """Backtests, scores and served forecasts over a folder of input tables.
 
 Tree-model reports take ``tree_fraction``: the share of each configuration's
-tree count actually trained; the default 0.05 trains 30 or 10 trees, and
+tree count actually trained; the default 0.01 trains 6 or 2 trees, and
 1.0 trains the full 600 or 200.
 """
 
@@ -18,7 +18,7 @@ from rxtide.plans.workspace import workspace
 
 # Reports train this share of each configuration's trees unless told otherwise:
 # MLlib boosting is sequential per tree, and the full study is 12,800 trees.
-DEFAULT_TREE_FRACTION = 0.05
+DEFAULT_TREE_FRACTION = 0.01
 
 
 def naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,3 +61,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package's functions runnable by Python workers.
+
+    Grouped pandas functions would otherwise be shipped by reference to their
+    module, which the workers may not have installed; registering the package
+    for pickling by value sends the code itself with each task.
+    """
+    from pyspark import cloudpickle
+
+    import rxtide
+
+    cloudpickle.register_pickle_by_value(rxtide)

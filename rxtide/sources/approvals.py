@@ -25,7 +25,7 @@ def load_approvals(products: DataFrame) -> DataFrame:
         if c == "ingredient":
             cols.append(F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")).alias(c))
         elif c == "approval_date":
-            cols.append(F.try_to_date(F.col(c), F.lit(APPROVAL_DATE_FORMAT)).alias(c))
+            cols.append(F.try_to_date(F.col(c), APPROVAL_DATE_FORMAT).alias(c))
         else:
             cols.append(F.col(c).cast("string").alias(c))
     return renamed.select(*cols)
