@@ -1,10 +1,11 @@
 """Forecasting and evaluation over the modeling panel.
 
 Baselines (naive, seasonal naive) are window lags over one series window.
-Holt-Winters runs per series in grouped pandas functions: one shuffle by
-series feeds every fold, and each group holds one series (a few dozen
-quarters), never a whole table. The tree model is an MLlib gradient-boosted
-regressor fitted once per fold across all series. Scores are plain aggregates.
+Holt-Winters runs in pandas functions over one array row per series: one
+shuffle by series feeds every fold, a series holds a few dozen quarters, and
+each Arrow batch fits its many series together in equal-length chunks. The
+tree model is an MLlib gradient-boosted regressor fitted once per fold across
+all series. Scores are plain aggregates.
 """
 
 from __future__ import annotations
@@ -137,33 +138,84 @@ ETS_SCHEMA = T.StructType([
 ])
 
 
-def _ets_series(pdf: pd.DataFrame, min_train: int, first_test_quarter: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("quarter_idx")
-    q = pdf["quarter_idx"].to_numpy()
-    y = pdf["y"].to_numpy(dtype=float)
-    rx = pdf["prescriptions"].to_numpy(dtype=float)
-    out = []
-    for _, row in pdf[pdf["fold"] >= 0].iterrows():
-        tq = int(row["quarter_idx"])
-        train = q < tq
-        yt, rt = y[train], rx[train]
-        observed = np.flatnonzero(~np.isnan(yt))
-        pred = None
-        if observed.size:
-            yt = yt[observed[0]:]
-            if yt.size >= min_train and not np.isnan(yt).any():
-                try:
-                    res = holt_winters.forecast(yt, 1)
-                    if res is not None and np.isfinite(res[0][0]):
-                        pred = max(float(np.expm1(res[0][0])), 0.0)
-                except np.linalg.LinAlgError:
-                    pred = None
-            if pred is None:
-                last = rt[~np.isnan(rt)]
-                pred = float(last[-1]) if last.size else None
-        out.append((row["state"], row["ingredient"], tq, int(row["fold"]),
-                    None if pd.isna(row["prescriptions"]) else int(row["prescriptions"]), pred))
-    return pd.DataFrame(out, columns=[f.name for f in ETS_SCHEMA.fields])
+CHUNK = 64
+
+
+def _series_arrays(df: DataFrame, fields) -> DataFrame:
+    """One row per series with its points as parallel arrays in quarter order.
+
+    A series holds at most one point per quarter of the calendar, so the
+    arrays stay short whatever the size of the claims; each Arrow batch of the
+    pandas step carries many series.
+    """
+    pts = F.sort_array(F.collect_list(F.struct(*fields)))
+    out = df.groupBy(*SERIES).agg(pts.alias("_pts"))
+
+    def field(name):
+        return F.transform("_pts", lambda p: p[name]).alias(name)
+
+    return out.select(*SERIES, *[field(f) for f in fields])
+
+
+def _batched_forecasts(problems, horizon: int, seasonal: bool) -> dict:
+    """{problem id: (points, residuals)} for (id, y) problems, fitted in equal-length chunks.
+
+    Problems of one length are fitted together; a chunk whose solve fails is
+    retried one problem at a time, and a problem that still fails is left out.
+    """
+    by_len: dict[int, list] = {}
+    for pid, y in problems:
+        by_len.setdefault(len(y), []).append((pid, y))
+    out = {}
+    for group in by_len.values():
+        for i in range(0, len(group), CHUNK):
+            chunk = group[i:i + CHUNK]
+            try:
+                points, resid = holt_winters.forecast_many(
+                    np.stack([y for _, y in chunk]), horizon, seasonal)
+                out.update({pid: (points[k], resid[k]) for k, (pid, _) in enumerate(chunk)})
+            except np.linalg.LinAlgError:
+                for pid, y in chunk:
+                    try:
+                        res = holt_winters.forecast(y, horizon, seasonal)
+                    except np.linalg.LinAlgError:
+                        res = None
+                    if res is not None:
+                        out[pid] = res
+    return out
+
+
+def _ets_batch(pdf: pd.DataFrame, min_train: int) -> pd.DataFrame:
+    """One-step forecasts for every test row of the series in one Arrow batch."""
+    tests, problems = [], []
+    for state, ingredient, qs, folds, rxs, ys in zip(
+            pdf["state"], pdf["ingredient"], pdf["quarter_idx"], pdf["fold"],
+            pdf["prescriptions"], pdf["y"]):
+        q = np.asarray(qs, dtype=int)
+        fold = np.asarray(folds, dtype=int)
+        rx = np.asarray(rxs, dtype=float)
+        y = np.asarray(ys, dtype=float)
+        for j in np.flatnonzero(fold >= 0):
+            train = q < q[j]
+            yt, rt = y[train], rx[train]
+            observed = np.flatnonzero(~np.isnan(yt))
+            last = rt[~np.isnan(rt)]
+            fallback = float(last[-1]) if last.size else None
+            pid = len(tests)
+            tests.append((state, ingredient, int(q[j]), int(fold[j]),
+                          None if np.isnan(rx[j]) else int(rx[j]), fallback))
+            if observed.size:
+                yt = yt[observed[0]:]
+                if yt.size >= min_train and not np.isnan(yt).any():
+                    problems.append((pid, yt))
+    fits = _batched_forecasts(problems, 1, seasonal=True)
+    rows = []
+    for pid, (state, ingredient, tq, fold, actual, fallback) in enumerate(tests):
+        pred = fallback
+        if pid in fits and np.isfinite(fits[pid][0][0]):
+            pred = max(float(np.expm1(fits[pid][0][0])), 0.0)
+        rows.append((state, ingredient, tq, fold, actual, pred))
+    return pd.DataFrame(rows, columns=[f.name for f in ETS_SCHEMA.fields])
 
 
 def predict_ets(panel: DataFrame, min_train: int = 10,
@@ -173,15 +225,19 @@ def predict_ets(panel: DataFrame, min_train: int = 10,
     Each fold trains on the quarters before it (log scale). With fewer than
     ``min_train`` points or a gap, or when the fit fails, the forecast is the
     last observed count. Forecasts are back-transformed and floored at 0.
+    The panel is shuffled once into one array row per series; each pandas
+    batch then fits all its (series, fold) problems of equal length together.
     """
     cols = panel.select(*SERIES, "quarter_idx", "fold",
-                        F.col("prescriptions").cast("long").alias("prescriptions"), "y")
+                        F.col("prescriptions").cast("double").alias("prescriptions"), "y")
+    arrays = _series_arrays(cols, ["quarter_idx", "fold", "prescriptions", "y"])
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _ets_series(pdf, min_train, first_test_quarter)
+    def per_batch(batches):
+        for pdf in batches:
+            yield _ets_batch(pdf, min_train)
 
     ship_package(panel.sparkSession)
-    return cols.groupBy(*SERIES).applyInPandas(per_series, schema=ETS_SCHEMA)
+    return arrays.mapInPandas(per_batch, schema=ETS_SCHEMA)
 
 
 # ----------------------------------------------------- interval forecasts
@@ -194,28 +250,38 @@ INTERVAL_SCHEMA = T.StructType([
 ])
 
 
-def _interval_series(pdf: pd.DataFrame, horizon: int, min_obs: int) -> pd.DataFrame:
-    pdf = pdf.dropna(subset=["prescriptions"]).sort_values("quarter_idx")
+def _interval_batch(pdf: pd.DataFrame, horizon: int, min_obs: int) -> pd.DataFrame:
+    """Point forecasts and residual spread for the series of one Arrow batch."""
     cols = [f.name for f in INTERVAL_SCHEMA.fields]
-    if len(pdf) < min_obs:
-        return pd.DataFrame([], columns=cols)
-    y = np.log1p(pdf["prescriptions"].to_numpy(dtype=float))
-    res, method = None, "holt_winters"
-    try:
-        res = holt_winters.forecast(y, horizon, seasonal=True)
-    except np.linalg.LinAlgError:
-        res = None
-    if res is None or not np.all(np.isfinite(res[0])):
-        method = "holt"
-        res = holt_winters.forecast(y, horizon, seasonal=False)
-    if res is None:
-        return pd.DataFrame([], columns=cols)
-    points, resid = res
-    sigma = float(np.std(resid))
-    last_q = int(pdf["quarter_idx"].iloc[-1])
-    state, ingredient = pdf["state"].iloc[0], pdf["ingredient"].iloc[0]
-    rows = [(state, ingredient, h, last_q + h, float(points[h - 1]), sigma, method)
-            for h in range(1, horizon + 1)]
+    meta, problems = [], []
+    for state, ingredient, qs, rxs in zip(pdf["state"], pdf["ingredient"],
+                                         pdf["quarter_idx"], pdf["prescriptions"]):
+        q = np.asarray(qs, dtype=int)
+        rx = np.asarray(rxs, dtype=float)
+        keep = ~np.isnan(rx)
+        if keep.sum() < min_obs:
+            continue
+        with np.errstate(invalid="ignore", divide="ignore"):
+            y = np.log1p(rx[keep])
+        if not np.all(np.isfinite(y)):
+            continue
+        meta.append((state, ingredient, int(q[keep][-1])))
+        problems.append((len(meta) - 1, y))
+    seasonal = _batched_forecasts(problems, horizon, seasonal=True)
+    retry = [(pid, y) for pid, y in problems
+             if pid not in seasonal or not np.all(np.isfinite(seasonal[pid][0]))]
+    trend_only = _batched_forecasts(retry, horizon, seasonal=False)
+    rows = []
+    for pid, (state, ingredient, last_q) in enumerate(meta):
+        if pid in trend_only:
+            (points, resid), method = trend_only[pid], "holt"
+        elif pid in seasonal and np.all(np.isfinite(seasonal[pid][0])):
+            (points, resid), method = seasonal[pid], "holt_winters"
+        else:
+            continue
+        sigma = float(np.std(resid))
+        rows.extend((state, ingredient, h, last_q + h, float(points[h - 1]), sigma, method)
+                    for h in range(1, horizon + 1))
     return pd.DataFrame(rows, columns=cols)
 
 
@@ -227,12 +293,14 @@ def forecast_with_intervals(history: DataFrame, horizon: int = 8, min_obs: int =
     ``1.96 * stddev_pop(residuals) * sqrt(h)``; values are rounded counts.
     """
     cols = history.select(*SERIES, "quarter_idx", F.col("prescriptions").cast("double"))
+    arrays = _series_arrays(cols, ["quarter_idx", "prescriptions"])
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _interval_series(pdf, horizon, min_obs)
+    def per_batch(batches):
+        for pdf in batches:
+            yield _interval_batch(pdf, horizon, min_obs)
 
     ship_package(history.sparkSession)
-    raw = cols.groupBy(*SERIES).applyInPandas(per_series, schema=INTERVAL_SCHEMA)
+    raw = arrays.mapInPandas(per_batch, schema=INTERVAL_SCHEMA)
     band = F.lit(1.96) * F.col("sigma_log") * F.sqrt(F.col("h").cast("double"))
     return raw.select(
         *SERIES, "h", "quarter_idx", year_of_index().alias("year"),

@@ -34,14 +34,15 @@ def _grid(seasonal: bool) -> np.ndarray:
 def _filter(y: np.ndarray, x0: np.ndarray, w: np.ndarray, seasonal: bool):
     """Run the recursions for many weight triples and initial states at once.
 
-    ``y`` is (C, K, n), ``x0`` is (C, K, 2 + PERIOD) and ``w`` is (C, 3): C
-    weight triples, each with K parallel runs (the data plus unit responses).
-    Returns one-step forecasts (C, K, n) and the final level, trend, season.
+    ``y`` is (..., C, K, n), ``x0`` is (..., C, K, 2 + PERIOD) and ``w`` is
+    (C, 3): C weight triples, each with K parallel runs (the data plus unit
+    responses), for any number of leading series dimensions. Returns one-step
+    forecasts (..., C, K, n) and the final level, trend and season.
     """
     a, b, g = (w[:, i][:, None] for i in range(3))
     level = x0[..., 0].copy()
     trend = x0[..., 1].copy()
-    season = x0[..., 2:].copy() if seasonal else np.zeros(x0.shape[:2] + (PERIOD,))
+    season = x0[..., 2:].copy() if seasonal else np.zeros(x0.shape[:-1] + (PERIOD,))
     n = y.shape[-1]
     fitted = np.empty_like(y)
     for t in range(n):
@@ -57,44 +58,85 @@ def _filter(y: np.ndarray, x0: np.ndarray, w: np.ndarray, seasonal: bool):
     return fitted, level, trend, season
 
 
+def _least_squares(design: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Batched least squares through the normal equations.
+
+    The seasonal design is rank-deficient by construction (a constant moved
+    from the level to the four season terms changes no forecast), so a ridge
+    of 1e-10 of the mean diagonal picks the small-norm solution; the fitted
+    values, and so the squared errors, equal those of a pseudo-inverse.
+    """
+    gram = np.matmul(np.swapaxes(design, -1, -2), design)
+    rhs = np.matmul(np.swapaxes(design, -1, -2), target[..., None])
+    k = gram.shape[-1]
+    ridge = 1e-10 * np.trace(gram, axis1=-2, axis2=-1) / k + 1e-300
+    gram = gram + ridge[..., None, None] * np.eye(k)
+    return np.linalg.solve(gram, rhs)[..., 0]
+
+
+def fit_many(ys, seasonal: bool = True):
+    """Best fits of S equal-length series at once.
+
+    ``ys`` is (S, n) of finite values with ``n > 2 + PERIOD`` (seasonal) or
+    ``n > 2``. Returns (sse (S,), weights (S, 3), initial state (S, 2 + PERIOD)).
+    """
+    ys = np.asarray(ys, dtype=float)
+    s_count, n = ys.shape
+    n_state = 2 + PERIOD if seasonal else 2
+    w = _grid(seasonal)
+    c = w.shape[0]
+    # Run 0 is the data with a zero initial state; runs 1.. are unit initial
+    # states with zero data, the linear response of the forecasts to x0. The
+    # responses do not depend on the data, so they are computed once.
+    unit_y = np.zeros((c, n_state, n))
+    unit_x0 = np.zeros((c, n_state, 2 + PERIOD))
+    for i in range(n_state):
+        unit_x0[:, i, i] = 1.0
+    response, _, _, _ = _filter(unit_y, unit_x0, w, seasonal)
+    data_y = np.broadcast_to(ys[:, None, None, :], (s_count, c, 1, n))
+    data_fit, _, _, _ = _filter(data_y, np.zeros((s_count, c, 1, 2 + PERIOD)), w, seasonal)
+    base = ys[:, None, :] - data_fit[:, :, 0, :]                   # (S, C, n)
+    design = np.broadcast_to(np.transpose(response, (0, 2, 1))[None],
+                             (s_count, c, n, n_state))            # (S, C, n, n_state)
+    coef = _least_squares(design, base)
+    resid = base - np.einsum("scij,scj->sci", design, coef)
+    sse = np.einsum("sci,sci->sc", resid, resid)
+    best = np.argmin(np.round(sse, 9), axis=1)
+    rows = np.arange(s_count)
+    init = np.zeros((s_count, 2 + PERIOD))
+    init[:, :n_state] = coef[rows, best]
+    return sse[rows, best], w[best], init
+
+
+def forecast_many(ys, horizon: int, seasonal: bool = True):
+    """(points (S, horizon), in-sample one-step residuals (S, n)) for S equal-length series."""
+    ys = np.asarray(ys, dtype=float)
+    _, weights, init = fit_many(ys, seasonal)
+    s_count, n = ys.shape
+    # Each series runs with its own weights: put the series on the weight axis.
+    fitted, level, trend, season = _filter(
+        ys[:, None, :], init[:, None, :], weights, seasonal)
+    steps = np.arange(1, horizon + 1)
+    season_terms = season[:, 0, (n + steps - 1) % PERIOD]
+    points = level[:, :1] + steps[None, :] * trend[:, :1] + season_terms
+    return points, ys - fitted[:, 0, :]
+
+
 def fit(y, seasonal: bool = True):
     """Best (sse, weights, initial state) over the weight grid, or None if y is too short."""
     y = np.asarray(y, dtype=float)
     n_state = 2 + PERIOD if seasonal else 2
     if y.size < n_state + 1 or not np.all(np.isfinite(y)):
         return None
-    w = _grid(seasonal)
-    c, n = w.shape[0], y.size
-    # Run 0 is the data with a zero initial state; runs 1.. are unit initial
-    # states with zero data, the linear response of the forecasts to x0.
-    ys = np.zeros((c, 1 + n_state, n))
-    ys[:, 0, :] = y
-    x0 = np.zeros((c, 1 + n_state, 2 + PERIOD))
-    for i in range(n_state):
-        x0[:, 1 + i, i] = 1.0
-    fitted, _, _, _ = _filter(ys, x0, w, seasonal)
-    base = y[None, :] - fitted[:, 0, :]                  # (C, n)
-    design = np.transpose(fitted[:, 1:, :], (0, 2, 1))   # (C, n, n_state)
-    coef = np.einsum("cij,cj->ci", np.linalg.pinv(design), base)
-    resid = base - np.einsum("cij,cj->ci", design, coef)
-    sse = np.einsum("ci,ci->c", resid, resid)
-    best = int(np.argmin(np.round(sse, 12)))
-    init = np.zeros(2 + PERIOD)
-    init[:n_state] = coef[best]
-    return float(sse[best]), tuple(w[best]), init
+    sse, weights, init = fit_many(y[None, :], seasonal)
+    return float(sse[0]), tuple(weights[0]), init[0]
 
 
 def forecast(y, horizon: int, seasonal: bool = True):
     """(point forecasts for 1..horizon, in-sample one-step residuals), or None."""
     y = np.asarray(y, dtype=float)
-    best = fit(y, seasonal)
-    if best is None:
+    n_state = 2 + PERIOD if seasonal else 2
+    if y.size < n_state + 1 or not np.all(np.isfinite(y)):
         return None
-    _, weights, init = best
-    fitted, level, trend, season = _filter(
-        y[None, None, :], init[None, None, :], np.array([weights]), seasonal)
-    n = y.size
-    steps = np.arange(1, horizon + 1)
-    season_terms = np.array([season[0, 0, (n + h - 1) % PERIOD] for h in steps])
-    points = level[0, 0] + steps * trend[0, 0] + season_terms
-    return points, y - fitted[0, 0]
+    points, resid = forecast_many(y[None, :], horizon, seasonal)
+    return points[0], resid[0]
