@@ -96,24 +96,37 @@ def score_models(predictions: DataFrame) -> DataFrame:
     ).orderBy("model")
 
 
+def volume_tier_edges(predictions: DataFrame) -> tuple[float | None, float | None]:
+    """The 50th and 90th percentiles of series volume over prediction rows with scale > 0.
+
+    Each series is reduced to one row (its volume and its number of rows) and
+    the exact interpolated percentiles are taken with the row count as the
+    frequency, which equals the percentile over rows. The aggregate holds one
+    entry per distinct volume; only the two edges reach the driver.
+    """
+    per_series = predictions.where(F.col("mase_scale") > 0).groupBy(*SERIES).agg(
+        F.sum("prescriptions").cast("double").alias("_vol"), F.count(F.lit(1)).alias("_n"))
+    row = per_series.agg(F.percentile("_vol", F.array(F.lit(0.5), F.lit(0.9)), F.col("_n"))
+                         .alias("_edges")).first()
+    edges = row["_edges"] if row is not None else None
+    return (edges[0], edges[1]) if edges else (None, None)
+
+
 def error_by_volume_tier(predictions: DataFrame) -> DataFrame:
     """Mean scaled error per model and volume tier (cut at p50 and p90 of series volume).
 
     Volume sums a series' actuals over every model and fold; each row carries
-    it, and the exact interpolated percentiles are taken over rows. Only the
-    distinct volumes (one per series) are held by the percentile aggregate.
+    it, and the edges are exact interpolated percentiles over those rows
+    (:func:`volume_tier_edges`). Tiers are right-closed: small up to p50, mid
+    up to p90, large above.
     """
+    p50, p90 = volume_tier_edges(predictions)
     rows = predictions.where(F.col("mase_scale") > 0)
     rows = rows.withColumn("_vol", F.sum("prescriptions").over(Window.partitionBy(*SERIES)))
-    edges = rows.agg(F.percentile(F.col("_vol").cast("double"), F.array(F.lit(0.5), F.lit(0.9)))
-                     .alias("_edges"))
-    # The edges are one row; a broadcast equi-join on a constant key attaches them.
-    tiered = rows.withColumn("_one", F.lit(1)).join(
-        F.broadcast(edges.withColumn("_one", F.lit(1))), "_one")
-    p50, p90 = F.col("_edges")[0], F.col("_edges")[1]
-    tier = (F.when(F.col("_vol") <= p50, F.lit("small"))
-            .when(F.col("_vol") <= p90, F.lit("mid")).otherwise(F.lit("large")))
-    return tiered.withColumn("tier", tier).groupBy("model", "tier").agg(
+    tier = (F.when(F.col("_vol") <= F.lit(p50).cast("double"), F.lit("small"))
+            .when(F.col("_vol") <= F.lit(p90).cast("double"), F.lit("mid"))
+            .otherwise(F.lit("large")))
+    return rows.withColumn("tier", tier).groupBy("model", "tier").agg(
         F.round(F.avg("ase"), 3).alias("mase"), F.count(F.lit(1)).alias("n_rows"),
     ).orderBy("model", "tier")
 

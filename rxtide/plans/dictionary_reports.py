@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtide.operators import identity as idn
+from rxtide.plans.sql_chain import canonical_sql, chain_sql
 from rxtide.plans.workspace import workspace
 from rxtide.sources.approvals import approval_summary as summarize_approvals
 from rxtide.sources.directory import directory_key_audit as audit_directory_keys
@@ -124,3 +125,99 @@ def top_ingredients(spark: SparkSession, source_dir: str, k: int = 15) -> DataFr
     """Molecules with the most visible prescriptions."""
     ws = workspace(spark, source_dir)
     return idn.top_ingredients(ws.staged(), ws.enriched(), k)
+
+
+# Independent restatements in DuckDB SQL, compared with the reports by the tests.
+
+PRODUCT_DIRECTORY_LOAD_SQL = chain_sql("SELECT * FROM directory")
+
+DIRECTORY_KEY_AUDIT_SQL = chain_sql("""
+SELECT count(*) AS n_rows, count_if(ndc9 IS NULL) AS null_keys,
+  (SELECT coalesce(sum(n - 1), 0) FROM (SELECT ndc9, count(*) AS n FROM directory GROUP BY ndc9))
+    AS duplicate_keys
+FROM directory""")
+
+APPROVALS_LOAD_SQL = chain_sql("SELECT * FROM approvals")
+
+APPROVAL_SUMMARY_SQL = chain_sql("""
+SELECT count(*) AS n_rows, count(DISTINCT ingredient) AS n_ingredients,
+  count_if(appl_type = 'N') AS n_brand, count_if(appl_type = 'A') AS n_generic FROM approvals""")
+
+CODE_STATUS_PARSE_SQL = chain_sql("SELECT * FROM status_parsed")
+
+UNMATCHED_CODE_WORKLIST_SQL = chain_sql("SELECT * FROM worklist ORDER BY rx DESC NULLS LAST, ndc9")
+
+CODE_HISTORY_REFRESH_SQL = chain_sql("SELECT * FROM history")
+
+CODE_RESOLUTION_RATE_SQL = chain_sql("""
+SELECT count(*) AS queried, count(rxcui) AS resolved, 100.0 * count(rxcui) / nullif(count(*), 0) AS pct_resolved
+FROM history""")
+
+NDC_CROSSWALK_BUILD_SQL = chain_sql("SELECT * FROM crosswalk")
+
+CROSSWALK_AUDIT_SQL = chain_sql("""
+SELECT 'source' AS section, source AS label, count(*) AS n_rows, count_if(drug_name IS NULL) AS n_missing_name,
+  CAST(NULL AS BIGINT) AS duplicate_keys FROM crosswalk GROUP BY source
+UNION ALL
+SELECT 'class', brand_generic, count(*), NULL, NULL FROM crosswalk GROUP BY brand_generic
+UNION ALL
+SELECT 'total', 'all', count(*), NULL, count(*) - count(DISTINCT ndc9) FROM crosswalk""")
+
+RELATED_INGREDIENT_PARSE_SQL = chain_sql("SELECT * FROM related_parsed")
+
+CONCEPT_INGREDIENT_REFRESH_SQL = chain_sql("SELECT * FROM concepts")
+
+INGREDIENT_RESOLUTION_RATE_SQL = chain_sql("""
+SELECT count(*) AS queried, count(ingredient) AS resolved,
+  100.0 * count(ingredient) / nullif(count(*), 0) AS pct_resolved FROM concepts""")
+
+CANONICAL_INGREDIENT_NAMES_SQL = chain_sql(
+        f"SELECT drug_name, {canonical_sql('drug_name')} AS canonical FROM "
+        "(SELECT DISTINCT drug_name FROM crosswalk WHERE drug_name IS NOT NULL)")
+
+CROSSWALK_ENRICHMENT_SQL = chain_sql("SELECT * FROM enriched")
+
+CONSOLIDATION_REPORT_SQL = chain_sql("""
+SELECT count(*) AS n_rows, count_if(ingredient IS NULL) AS missing_ingredient,
+  count(DISTINCT drug_name) AS distinct_names, count(DISTINCT ingredient) AS distinct_ingredients,
+  count(DISTINCT drug_name) - count(DISTINCT ingredient) AS merged FROM enriched""")
+
+DIRECTORY_MATCH_COVERAGE_SQL = chain_sql("""
+SELECT count(*) AS n_codes, count_if(matched) AS n_matched,
+  round(100.0 * count_if(matched) / nullif(count(*), 0), 1) AS pct_codes,
+  round(100.0 * coalesce(sum(rx) FILTER (WHERE matched), 0) / nullif(sum(rx), 0), 1) AS pct_rx
+FROM m""", """
+k AS (SELECT substr(ndc, 1, 9) AS ndc9, sum(number_of_prescriptions) AS rx FROM visible GROUP BY 1),
+m AS (SELECT k.*, k.ndc9 IN (SELECT ndc9 FROM dir_keys) AS matched FROM k)""")
+
+TOP_UNMATCHED_CODES_SQL = chain_sql("""
+SELECT substr(ndc, 1, 9) AS ndc9, CAST(sum(number_of_prescriptions) AS BIGINT) AS rx,
+  max(product_name) AS product_name, min(year) AS first_year, max(year) AS last_year
+FROM visible WHERE substr(ndc, 1, 9) NOT IN (SELECT ndc9 FROM dir_keys)
+GROUP BY 1 ORDER BY rx DESC NULLS LAST, ndc9 LIMIT 20""")
+
+MATCH_COVERAGE_BY_YEAR_SQL = chain_sql("""
+SELECT year, round(100.0 * sum(number_of_prescriptions) FILTER (WHERE substr(ndc, 1, 9) IN (SELECT ndc9 FROM dir_keys))
+  / nullif(sum(number_of_prescriptions), 0), 1) AS pct_rx_matched
+FROM visible GROUP BY year ORDER BY year""")
+
+COMBINED_MATCH_COVERAGE_SQL = chain_sql("""
+SELECT year, CAST(total_rx AS BIGINT) AS total_rx, CAST(matched_rx AS BIGINT) AS matched_rx,
+  round(100.0 * matched_rx / nullif(total_rx, 0), 2) AS pct_rx_matched FROM g ORDER BY year""", """
+known AS (SELECT ndc9 FROM dir_keys UNION SELECT ndc9 FROM history WHERE rxcui IS NOT NULL),
+v AS (SELECT CAST(year AS VARCHAR) AS year, number_of_prescriptions AS rx,
+        substr(ndc, 1, 9) IN (SELECT ndc9 FROM known) AS matched FROM visible),
+g AS (SELECT year, sum(rx) AS total_rx, sum(rx) FILTER (WHERE matched) AS matched_rx FROM v GROUP BY year
+      UNION ALL
+      SELECT 'ALL YEARS', sum(rx), sum(rx) FILTER (WHERE matched) FROM v)""")
+
+TOP_DRUG_NAMES_SQL = chain_sql("""
+SELECT x.drug_name, CAST(sum(v.number_of_prescriptions) AS BIGINT) AS rx, count(DISTINCT v.ndc) AS n_ndc11
+FROM visible v JOIN crosswalk x ON substr(v.ndc, 1, 9) = x.ndc9
+GROUP BY x.drug_name ORDER BY rx DESC NULLS LAST, x.drug_name NULLS LAST LIMIT 15""")
+
+TOP_INGREDIENTS_SQL = chain_sql("""
+SELECT e.ingredient, CAST(sum(v.number_of_prescriptions) AS BIGINT) AS rx,
+  count(DISTINCT e.drug_name) AS n_name_variants, count(DISTINCT v.ndc) AS n_ndc11
+FROM visible v JOIN enriched e ON substr(v.ndc, 1, 9) = e.ndc9
+GROUP BY e.ingredient ORDER BY rx DESC NULLS LAST, e.ingredient NULLS LAST LIMIT 15""")

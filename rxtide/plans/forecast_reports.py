@@ -14,6 +14,7 @@ from rxtide.operators import forecasting as fc
 from rxtide.operators import trees
 from rxtide.operators import warehouse as wh
 from rxtide.operators.features import SERIES
+from rxtide.plans.sql_chain import chain_sql
 from rxtide.plans.workspace import workspace
 
 # Reports train this share of each configuration's trees unless told otherwise:
@@ -173,3 +174,31 @@ def forecast_service_batch(spark: SparkSession, source_dir: str, horizon: int =
             .alias("entry_scenario"))
         out = out.join(scen, list(SERIES), "left")
     return out.orderBy(*SERIES)
+
+
+# Independent restatements in DuckDB SQL, compared with the reports by the tests.
+
+NAIVE_FORECAST_SQL = chain_sql("SELECT * FROM naive")
+
+SEASONAL_NAIVE_FORECAST_SQL = chain_sql("SELECT * FROM snaive")
+
+MASE_SCALES_SQL = chain_sql("SELECT * FROM scales")
+
+BACKTEST_PREDICTIONS_SQL = chain_sql("SELECT * FROM backtest")
+
+MODEL_SCORES_SQL = chain_sql("""
+SELECT model, round(avg(ase) FILTER (WHERE mase_scale > 0), 3) AS mase,
+  round(100.0 * avg(abs(prescriptions - y_pred) / ((abs(prescriptions) + abs(y_pred)) / 2))
+        FILTER (WHERE (abs(prescriptions) + abs(y_pred)) / 2 > 0), 2) AS smape,
+  count(*) AS n_preds
+FROM backtest GROUP BY model ORDER BY model""")
+
+ERROR_BY_VOLUME_TIER_SQL = chain_sql("""
+SELECT model, tier, round(avg(ase), 3) AS mase, count(*) AS n_rows FROM t GROUP BY 1, 2 ORDER BY 1, 2""", """
+r AS (SELECT *, sum(prescriptions) OVER (PARTITION BY state, ingredient) AS vol FROM backtest WHERE mase_scale > 0),
+e AS (SELECT quantile_cont(vol, 0.5) AS p50, quantile_cont(vol, 0.9) AS p90 FROM r),
+t AS (SELECT r.*, CASE WHEN vol <= p50 THEN 'small' WHEN vol <= p90 THEN 'mid' ELSE 'large' END AS tier FROM r, e)""")
+
+TRAINING_ROWS_SQL = chain_sql("""
+SELECT state, ingredient, quarter_idx, 1.0 AS weight FROM panel
+WHERE quarter_idx < 20 AND y IS NOT NULL AND y_lag1 IS NOT NULL""")

@@ -1,10 +1,11 @@
-"""Reference SQL (DuckDB dialect) for reports whose result plain SQL can state.
-
-Each query reads the landed tables, registered as views under their own names,
-and restates its report from scratch with independent SQL: the tests run both
-and compare. The queries share common table expressions, assembled below from
-named fragments (claims typing, directory, lookups, crosswalk, warehouse,
-events, panel) so every report restates the whole chain it depends on.
+"""The pipeline restated as DuckDB SQL, for independent checks of the reports.
+
+Each report module keeps, beside a report whose result plain SQL can state, a
+``<REPORT>_SQL`` constant: a query over the landed tables (registered as views
+under their own names) that restates the report from scratch. The tests run
+both and compare. The restatements share common table expressions, assembled
+here from named fragments (claims typing, directory, lookups, crosswalk,
+warehouse, events, panel), so every query restates the whole chain it depends on.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def _pad(part: str, width: int) -> str:
     return f"(CASE WHEN length({part}) >= {width} THEN {part} ELSE lpad({part}, {width}, '0') END)"
 
 
-def _canon(col: str) -> str:
+def canonical_sql(col: str) -> str:
     salts = "|".join(SALT_TOKENS)
     text = f"regexp_replace(lower({col}), '^{_WS}+|{_WS}+$', '', 'g')"
     parts = f"list_filter(string_split_regex({text}, '{_WS}*(;|,|/| and ){_WS}*'), lambda p: p <> '')"
@@ -170,7 +171,7 @@ concepts AS (
   JOIN related_parsed r ON r.rxcui = w.rxcui),
 enriched AS (
   SELECT x.*, CASE WHEN x.source = 'rxnav' AND c.ingredient IS NOT NULL THEN c.ingredient
-                   ELSE nullif({_canon('x.drug_name')}, '') END AS ingredient
+                   ELSE nullif({canonical_sql('x.drug_name')}, '') END AS ingredient
   FROM crosswalk x LEFT JOIN concepts c ON x.source = 'rxnav' AND x.rxcui = c.rxcui)"""
 
 WAREHOUSE = """
@@ -206,9 +207,9 @@ totals AS (
     CAST(sum(prescriptions) AS BIGINT) AS rx, sum(amount_reimbursed) AS amt
   FROM fact_ing GROUP BY 1, 2, 3),
 ev_join AS (
-  SELECT c.ingredient AS event, {_canon('c.ingredient')} AS ingredient_norm, c.loe_quarter_idx,
+  SELECT c.ingredient AS event, {canonical_sql('c.ingredient')} AS ingredient_norm, c.loe_quarter_idx,
     t.quarter_idx, t.rx, t.amt, CAST(t.quarter_idx - c.loe_quarter_idx AS INTEGER) AS t
-  FROM candidates c JOIN totals t ON t.ingredient = {_canon('c.ingredient')}
+  FROM candidates c JOIN totals t ON t.ingredient = {canonical_sql('c.ingredient')}
   WHERE t.quarter_idx - c.loe_quarter_idx BETWEEN -8 AND 8),
 ev_pre AS (
   SELECT event, count(*) FILTER (WHERE t BETWEEN -4 AND -1) AS pre_rows,
@@ -222,7 +223,7 @@ approval_panel AS (
     j.amt / nullif(CAST(j.rx AS DOUBLE), 0) / p.pre_price AS price_index, j.loe_quarter_idx
   FROM ev_join j JOIN ev_pre p USING (event)
   WHERE p.pre_rows >= 3 AND p.pre_rx >= 10000 AND p.pre_price > 0 AND isfinite(p.pre_price)),
-cand_mol AS (SELECT DISTINCT {_canon('ingredient')} AS ingredient FROM candidates),
+cand_mol AS (SELECT DISTINCT {canonical_sql('ingredient')} AS ingredient FROM candidates),
 shares AS (
   SELECT e.ingredient, CAST((v.year - 2018) * 4 + v.quarter - 1 AS INTEGER) AS quarter_idx,
     CAST(sum(v.number_of_prescriptions) AS BIGINT) AS rx, sum(v.total_amount_reimbursed) AS amt,
@@ -319,7 +320,7 @@ backtest AS (
 _ALL = ",".join([TYPED, DIRECTORY, APPROVALS, LOOKUPS, CROSSWALK, WAREHOUSE, EVENTS, PANEL])
 
 
-def _q(select: str, ctes: str = "") -> str:
+def chain_sql(select: str, ctes: str = "") -> str:
     """The shared CTE chain, optional extra CTEs, then the report's SELECT."""
     return "WITH" + _ALL + ("," + ctes if ctes else "") + "\n" + select
 
@@ -327,229 +328,3 @@ def _q(select: str, ctes: str = "") -> str:
 PANEL_COLUMNS = """state, ingredient, quarter_idx, year, quarter, prescriptions, n_suppressed_rows, y,
   y_lag1, y_lag2, y_lag3, y_lag4, y_lag8, y_rollmean4, y_rollstd4, covid_shock, q2, q3, q4, fold,
   entry_q, generic_entry_occurred, quarters_since_entry"""
-
-QUERIES: dict[str, str] = {
-    # staging
-    "claims_staging": _q("SELECT * FROM staged"),
-    "claims_quarantine": _q("SELECT * FROM quarantine"),
-    "staging_report": _q("""
-SELECT year, state, CAST(count_if(_ok) AS BIGINT) AS good, CAST(count_if(NOT _ok) AS BIGINT) AS bad,
-  100.0 * count_if(NOT _ok) / greatest(count(*), 1) AS bad_pct
-FROM flagged GROUP BY 1, 2"""),
-    "partition_validation": _q("""
-SELECT year, state, staged_rows, quarantined_rows, n_quarters, n_negative, bad_pct,
-  NOT (staged_rows = 0 OR n_quarters < 4 OR n_negative > 0 OR coalesce(bad_pct > 5.0, false)) AS passed,
-  nullif(concat_ws('; ',
-    CASE WHEN staged_rows = 0 THEN 'no staged rows' END,
-    CASE WHEN n_quarters < 4 THEN 'fewer than 4 quarters' END,
-    CASE WHEN n_negative > 0 THEN 'negative prescription counts' END,
-    CASE WHEN coalesce(bad_pct > 5.0, false) THEN 'quarantine rate above 5.0%' END), '') AS problems
-FROM r2""", """
-expected AS (
-  SELECT y.year, s.state FROM (SELECT DISTINCT year FROM claim_datasets) y,
-    (SELECT DISTINCT state FROM drug_claims) s),
-g AS (SELECT year, state, count(*) AS n, count(DISTINCT quarter) AS nq,
-        count_if(number_of_prescriptions < 0) AS nneg FROM staged GROUP BY 1, 2),
-b AS (SELECT year, state, count(*) AS n FROM quarantine GROUP BY 1, 2),
-r AS (
-  SELECT e.year, e.state, CAST(coalesce(g.n, 0) AS BIGINT) AS staged_rows,
-    CAST(coalesce(b.n, 0) AS BIGINT) AS quarantined_rows, CAST(coalesce(g.nq, 0) AS BIGINT) AS n_quarters,
-    CAST(coalesce(g.nneg, 0) AS BIGINT) AS n_negative
-  FROM expected e LEFT JOIN g USING (year, state) LEFT JOIN b USING (year, state)),
-r2 AS (SELECT *, CASE WHEN staged_rows + quarantined_rows > 0
-                      THEN 100.0 * quarantined_rows / (staged_rows + quarantined_rows) END AS bad_pct FROM r)"""),
-    # profiling
-    "top_products": _q("""
-SELECT product_name, CAST(sum(number_of_prescriptions) AS BIGINT) AS rx,
-  round(sum(total_amount_reimbursed) / 1e6, 1) AS spend_millions
-FROM visible GROUP BY product_name ORDER BY rx DESC NULLS LAST, product_name LIMIT 10"""),
-    "quarterly_trend": _q("""
-SELECT year, quarter, CAST(sum(number_of_prescriptions) AS BIGINT) AS rx, count(*) AS n_rows
-FROM visible GROUP BY 1, 2 ORDER BY year, quarter NULLS LAST"""),
-    "suppression_share": _q("""
-SELECT suppressed, count(*) AS n_rows, round(100.0 * count(*) / sum(count(*)) OVER (), 1) AS pct
-FROM staged GROUP BY suppressed"""),
-    "channel_split": _q("""
-SELECT utilization_type, count(*) AS n_rows, CAST(sum(number_of_prescriptions) AS BIGINT) AS rx
-FROM visible GROUP BY 1"""),
-    "suppression_rate": _q("""
-SELECT CAST(NULL AS VARCHAR) AS state, utilization_type, count(*) AS total_rows,
-  CAST(sum(CASE WHEN suppressed THEN 1 END) AS BIGINT) AS suppressed_rows,
-  round(100.0 * sum(CASE WHEN suppressed THEN 1 END) / count(*), 1) AS pct_suppressed
-FROM staged GROUP BY utilization_type"""),
-    "volume_concentration": _q("""
-SELECT count(*) AS n_names, count_if(rk <= 500) AS n_in_top,
-  round(100.0 * sum(rx) FILTER (WHERE rk <= 50) / nullif(sum(rx), 0), 1) AS pct_top_50,
-  round(100.0 * sum(rx) FILTER (WHERE rk <= 100) / nullif(sum(rx), 0), 1) AS pct_top_100,
-  round(100.0 * sum(rx) FILTER (WHERE rk <= 500) / nullif(sum(rx), 0), 1) AS pct_top_500
-FROM ranked""", """
-names AS (SELECT product_name, coalesce(sum(number_of_prescriptions), 0) AS rx FROM visible GROUP BY 1),
-ranked AS (SELECT *, row_number() OVER (ORDER BY rx DESC, product_name NULLS LAST) AS rk FROM names)"""),
-    "channel_share_by_state": _q("""
-SELECT state, utilization_type, n_rows, CAST(rx AS BIGINT) AS rx,
-  round(100.0 * rx / nullif(sum(rx) OVER (PARTITION BY state), 0), 1) AS pct_of_state
-FROM agg""", """
-yr AS (SELECT max(year) AS y FROM visible),
-agg AS (SELECT state, utilization_type, count(*) AS n_rows, sum(number_of_prescriptions) AS rx
-        FROM visible WHERE year = (SELECT y FROM yr) GROUP BY 1, 2)"""),
-    "channel_share_by_quarter": _q("""
-SELECT quarter, utilization_type, CAST(rx AS BIGINT) AS rx,
-  round(100.0 * rx / nullif(sum(rx) OVER (PARTITION BY quarter), 0), 1) AS pct_of_quarter
-FROM agg""", """
-yr AS (SELECT max(year) AS y FROM visible),
-agg AS (SELECT quarter, utilization_type, sum(number_of_prescriptions) AS rx
-        FROM visible WHERE year = (SELECT y FROM yr) AND state = 'CA' GROUP BY 1, 2)"""),
-    # dictionary and lookups
-    "product_directory_load": _q("SELECT * FROM directory"),
-    "directory_key_audit": _q("""
-SELECT count(*) AS n_rows, count_if(ndc9 IS NULL) AS null_keys,
-  (SELECT coalesce(sum(n - 1), 0) FROM (SELECT ndc9, count(*) AS n FROM directory GROUP BY ndc9))
-    AS duplicate_keys
-FROM directory"""),
-    "approvals_load": _q("SELECT * FROM approvals"),
-    "approval_summary": _q("""
-SELECT count(*) AS n_rows, count(DISTINCT ingredient) AS n_ingredients,
-  count_if(appl_type = 'N') AS n_brand, count_if(appl_type = 'A') AS n_generic FROM approvals"""),
-    "code_status_parse": _q("SELECT * FROM status_parsed"),
-    "unmatched_code_worklist": _q("SELECT * FROM worklist ORDER BY rx DESC NULLS LAST, ndc9"),
-    "code_history_refresh": _q("SELECT * FROM history"),
-    "code_resolution_rate": _q("""
-SELECT count(*) AS queried, count(rxcui) AS resolved, 100.0 * count(rxcui) / nullif(count(*), 0) AS pct_resolved
-FROM history"""),
-    "ndc_crosswalk_build": _q("SELECT * FROM crosswalk"),
-    "crosswalk_audit": _q("""
-SELECT 'source' AS section, source AS label, count(*) AS n_rows, count_if(drug_name IS NULL) AS n_missing_name,
-  CAST(NULL AS BIGINT) AS duplicate_keys FROM crosswalk GROUP BY source
-UNION ALL
-SELECT 'class', brand_generic, count(*), NULL, NULL FROM crosswalk GROUP BY brand_generic
-UNION ALL
-SELECT 'total', 'all', count(*), NULL, count(*) - count(DISTINCT ndc9) FROM crosswalk"""),
-    "related_ingredient_parse": _q("SELECT * FROM related_parsed"),
-    "concept_ingredient_refresh": _q("SELECT * FROM concepts"),
-    "ingredient_resolution_rate": _q("""
-SELECT count(*) AS queried, count(ingredient) AS resolved,
-  100.0 * count(ingredient) / nullif(count(*), 0) AS pct_resolved FROM concepts"""),
-    "canonical_ingredient_names": _q(
-        f"SELECT drug_name, {_canon('drug_name')} AS canonical FROM "
-        "(SELECT DISTINCT drug_name FROM crosswalk WHERE drug_name IS NOT NULL)"),
-    "crosswalk_enrichment": _q("SELECT * FROM enriched"),
-    "consolidation_report": _q("""
-SELECT count(*) AS n_rows, count_if(ingredient IS NULL) AS missing_ingredient,
-  count(DISTINCT drug_name) AS distinct_names, count(DISTINCT ingredient) AS distinct_ingredients,
-  count(DISTINCT drug_name) - count(DISTINCT ingredient) AS merged FROM enriched"""),
-    "directory_match_coverage": _q("""
-SELECT count(*) AS n_codes, count_if(matched) AS n_matched,
-  round(100.0 * count_if(matched) / nullif(count(*), 0), 1) AS pct_codes,
-  round(100.0 * coalesce(sum(rx) FILTER (WHERE matched), 0) / nullif(sum(rx), 0), 1) AS pct_rx
-FROM m""", """
-k AS (SELECT substr(ndc, 1, 9) AS ndc9, sum(number_of_prescriptions) AS rx FROM visible GROUP BY 1),
-m AS (SELECT k.*, k.ndc9 IN (SELECT ndc9 FROM dir_keys) AS matched FROM k)"""),
-    "top_unmatched_codes": _q("""
-SELECT substr(ndc, 1, 9) AS ndc9, CAST(sum(number_of_prescriptions) AS BIGINT) AS rx,
-  max(product_name) AS product_name, min(year) AS first_year, max(year) AS last_year
-FROM visible WHERE substr(ndc, 1, 9) NOT IN (SELECT ndc9 FROM dir_keys)
-GROUP BY 1 ORDER BY rx DESC NULLS LAST, ndc9 LIMIT 20"""),
-    "match_coverage_by_year": _q("""
-SELECT year, round(100.0 * sum(number_of_prescriptions) FILTER (WHERE substr(ndc, 1, 9) IN (SELECT ndc9 FROM dir_keys))
-  / nullif(sum(number_of_prescriptions), 0), 1) AS pct_rx_matched
-FROM visible GROUP BY year ORDER BY year"""),
-    "combined_match_coverage": _q("""
-SELECT year, CAST(total_rx AS BIGINT) AS total_rx, CAST(matched_rx AS BIGINT) AS matched_rx,
-  round(100.0 * matched_rx / nullif(total_rx, 0), 2) AS pct_rx_matched FROM g ORDER BY year""", """
-known AS (SELECT ndc9 FROM dir_keys UNION SELECT ndc9 FROM history WHERE rxcui IS NOT NULL),
-v AS (SELECT CAST(year AS VARCHAR) AS year, number_of_prescriptions AS rx,
-        substr(ndc, 1, 9) IN (SELECT ndc9 FROM known) AS matched FROM visible),
-g AS (SELECT year, sum(rx) AS total_rx, sum(rx) FILTER (WHERE matched) AS matched_rx FROM v GROUP BY year
-      UNION ALL
-      SELECT 'ALL YEARS', sum(rx), sum(rx) FILTER (WHERE matched) FROM v)"""),
-    "top_drug_names": _q("""
-SELECT x.drug_name, CAST(sum(v.number_of_prescriptions) AS BIGINT) AS rx, count(DISTINCT v.ndc) AS n_ndc11
-FROM visible v JOIN crosswalk x ON substr(v.ndc, 1, 9) = x.ndc9
-GROUP BY x.drug_name ORDER BY rx DESC NULLS LAST, x.drug_name NULLS LAST LIMIT 15"""),
-    "top_ingredients": _q("""
-SELECT e.ingredient, CAST(sum(v.number_of_prescriptions) AS BIGINT) AS rx,
-  count(DISTINCT e.drug_name) AS n_name_variants, count(DISTINCT v.ndc) AS n_ndc11
-FROM visible v JOIN enriched e ON substr(v.ndc, 1, 9) = e.ndc9
-GROUP BY e.ingredient ORDER BY rx DESC NULLS LAST, e.ingredient NULLS LAST LIMIT 15"""),
-    # warehouse
-    "warehouse_build": _q("SELECT * FROM fact"),
-    "drug_dimension": _q("SELECT * FROM dim"),
-    "warehouse_checks": _q("""
-SELECT 'dim_key_not_null' AS "check", count_if(drug_key IS NULL) AS violations FROM dim
-UNION ALL SELECT 'dim_key_unique', count(*) - count(DISTINCT drug_key) - count_if(drug_key IS NULL) FROM dim
-UNION ALL SELECT 'fact_grain_unique', count(*) - (SELECT count(*) FROM (SELECT DISTINCT state, drug_key, year, quarter FROM fact)) FROM fact
-UNION ALL SELECT 'fact_orphan_drug', count(*) FROM fact WHERE drug_key NOT IN (SELECT drug_key FROM dim WHERE drug_key IS NOT NULL)
-UNION ALL SELECT 'fact_quarter_range', count_if(NOT quarter BETWEEN 1 AND 4) FROM fact""".replace(
-        "SELECT 'dim_key_not_null'", "SELECT *, violations = 0 AS passed FROM (SELECT 'dim_key_not_null'", 1)
-        + ")"),
-    "warehouse_summary": _q("SELECT count(*) AS fact_rows, count(DISTINCT drug_key) AS molecules FROM fact"),
-    "series_history": _q("""
-SELECT state, ingredient, year, quarter, quarter_idx, prescriptions FROM fact_ing
-ORDER BY state, ingredient, quarter_idx"""),
-    "list_forecastable": _q("""
-SELECT state, ingredient, n_quarters, total_rx FROM (
-  SELECT *, row_number() OVER (PARTITION BY state ORDER BY total_rx DESC, ingredient) AS rk FROM (
-    SELECT state, ingredient, count(*) AS n_quarters, CAST(sum(prescriptions) AS BIGINT) AS total_rx
-    FROM fact_ing GROUP BY 1, 2 HAVING count(*) >= 16 AND sum(prescriptions) IS NOT NULL))
-WHERE rk <= 100 ORDER BY state, total_rx DESC, ingredient"""),
-    # events
-    "loe_candidates": _q("SELECT * FROM candidates ORDER BY first_generic_approval, ingredient"),
-    "molecule_quarter_totals": _q("SELECT * FROM totals"),
-    "approval_event_panel": _q("SELECT * FROM approval_panel"),
-    "approval_event_trajectory": _q("""
-SELECT t, round_even(avg(price_index), 3) AS mean_index, round_even(median(price_index), 3) AS median_index,
-  count(price_index) AS n FROM approval_panel GROUP BY t ORDER BY t"""),
-    "generic_share": _q("SELECT * FROM shares_x"),
-    "observed_entry": _q("SELECT * FROM entries_x"),
-    "entry_event_panel": _q("SELECT * FROM entry_panel"),
-    "entry_event_trajectory": _q("""
-SELECT t, round_even(avg(price_index), 3) AS mean_index, round_even(median(price_index), 3) AS median_index,
-  count(price_index) AS n FROM entry_panel GROUP BY t ORDER BY t"""),
-    "unlaunched_price_drift": _q("""
-SELECT ingredient, ea / er AS early_price, la / lr AS late_price, round_even((la / lr) / (ea / er), 3) AS price_drift
-FROM per WHERE er > 0 AND lr > 0 AND mrx >= 10000 ORDER BY price_drift DESC NULLS LAST, ingredient""", """
-rows_ AS (
-  SELECT s.*, row_number() OVER (PARTITION BY ingredient ORDER BY quarter_idx) AS pos,
-    count(*) OVER (PARTITION BY ingredient) AS n
-  FROM shares_x s WHERE ingredient IN (SELECT ingredient FROM entries_x WHERE cohort = 'unlaunched')),
-per AS (
-  SELECT ingredient, sum(amt) FILTER (WHERE pos <= 4) AS ea, sum(rx) FILTER (WHERE pos <= 4) AS er,
-    sum(amt) FILTER (WHERE pos > n - 4) AS la, sum(rx) FILTER (WHERE pos > n - 4) AS lr, avg(rx) AS mrx
-  FROM rows_ GROUP BY ingredient)"""),
-    # panel
-    "top_molecule_panel": _q("SELECT * FROM top_panel"),
-    "complete_series": _q("SELECT * FROM complete"),
-    "series_lag_features": _q("""
-SELECT state, ingredient, quarter_idx, year, quarter, prescriptions, n_suppressed_rows, y, y_lag1, y_lag2,
-  y_lag3, y_lag4, y_lag8, y_rollmean4, y_rollstd4, covid_shock, q2, q3, q4, fold FROM lagged"""),
-    "modeling_panel_build": _q(f"SELECT {PANEL_COLUMNS} FROM panel"),
-    "entry_features": _q("""
-SELECT state, ingredient, quarter_idx, entry_q, generic_entry_occurred, quarters_since_entry FROM panel"""),
-    "momentum_features": _q("""
-SELECT state, ingredient, quarter_idx, y_lag1 - y_lag2 AS y_mom1, y_lag1 - y_lag4 AS y_mom4,
-  y_rollmean4 - y_lag8 AS y_drift FROM panel"""),
-    "panel_summary": _q("""
-SELECT count(DISTINCT (state, ingredient)) AS n_series,
-  count(DISTINCT (state, ingredient)) FILTER (WHERE entry_q IS NOT NULL) AS n_series_with_entry,
-  count_if(generic_entry_occurred = 1) AS post_entry_rows, count(*) AS n_rows, count_if(fold >= 0) AS test_rows
-FROM panel"""),
-    "naive_forecast": _q("SELECT * FROM naive"),
-    "seasonal_naive_forecast": _q("SELECT * FROM snaive"),
-    "mase_scales": _q("SELECT * FROM scales"),
-    "backtest_predictions": _q("SELECT * FROM backtest"),
-    "model_scores": _q("""
-SELECT model, round(avg(ase) FILTER (WHERE mase_scale > 0), 3) AS mase,
-  round(100.0 * avg(abs(prescriptions - y_pred) / ((abs(prescriptions) + abs(y_pred)) / 2))
-        FILTER (WHERE (abs(prescriptions) + abs(y_pred)) / 2 > 0), 2) AS smape,
-  count(*) AS n_preds
-FROM backtest GROUP BY model ORDER BY model"""),
-    "error_by_volume_tier": _q("""
-SELECT model, tier, round(avg(ase), 3) AS mase, count(*) AS n_rows FROM t GROUP BY 1, 2 ORDER BY 1, 2""", """
-r AS (SELECT *, sum(prescriptions) OVER (PARTITION BY state, ingredient) AS vol FROM backtest WHERE mase_scale > 0),
-e AS (SELECT quantile_cont(vol, 0.5) AS p50, quantile_cont(vol, 0.9) AS p90 FROM r),
-t AS (SELECT r.*, CASE WHEN vol <= p50 THEN 'small' WHEN vol <= p90 THEN 'mid' ELSE 'large' END AS tier FROM r, e)"""),
-    "training_rows": _q("""
-SELECT state, ingredient, quarter_idx, 1.0 AS weight FROM panel
-WHERE quarter_idx < 20 AND y IS NOT NULL AND y_lag1 IS NOT NULL"""),
-}
-

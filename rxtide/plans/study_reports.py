@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtide.operators import events as ev
 from rxtide.operators import features as ft
 from rxtide.operators import warehouse as wh
+from rxtide.plans.sql_chain import PANEL_COLUMNS, chain_sql
 from rxtide.plans.workspace import workspace
 
 # ---------------------------------------------------------------- warehouse
@@ -161,3 +162,87 @@ def momentum_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def panel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of series, entries, post-entry rows, rows and test rows."""
     return ft.panel_summary(workspace(spark, source_dir).panel())
+
+
+# Independent restatements in DuckDB SQL, compared with the reports by the tests.
+
+WAREHOUSE_BUILD_SQL = chain_sql("SELECT * FROM fact")
+
+DRUG_DIMENSION_SQL = chain_sql("SELECT * FROM dim")
+
+WAREHOUSE_CHECKS_SQL = chain_sql("""
+SELECT 'dim_key_not_null' AS "check", count_if(drug_key IS NULL) AS violations FROM dim
+UNION ALL SELECT 'dim_key_unique', count(*) - count(DISTINCT drug_key) - count_if(drug_key IS NULL) FROM dim
+UNION ALL SELECT 'fact_grain_unique', count(*) - (SELECT count(*) FROM (SELECT DISTINCT state, drug_key, year, quarter FROM fact)) FROM fact
+UNION ALL SELECT 'fact_orphan_drug', count(*) FROM fact WHERE drug_key NOT IN (SELECT drug_key FROM dim WHERE drug_key IS NOT NULL)
+UNION ALL SELECT 'fact_quarter_range', count_if(NOT quarter BETWEEN 1 AND 4) FROM fact""".replace(
+        "SELECT 'dim_key_not_null'", "SELECT *, violations = 0 AS passed FROM (SELECT 'dim_key_not_null'", 1)
+        + ")")
+
+WAREHOUSE_SUMMARY_SQL = chain_sql("SELECT count(*) AS fact_rows, count(DISTINCT drug_key) AS molecules FROM fact")
+
+SERIES_HISTORY_SQL = chain_sql("""
+SELECT state, ingredient, year, quarter, quarter_idx, prescriptions FROM fact_ing
+ORDER BY state, ingredient, quarter_idx""")
+
+LIST_FORECASTABLE_SQL = chain_sql("""
+SELECT state, ingredient, n_quarters, total_rx FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY total_rx DESC, ingredient) AS rk FROM (
+    SELECT state, ingredient, count(*) AS n_quarters, CAST(sum(prescriptions) AS BIGINT) AS total_rx
+    FROM fact_ing GROUP BY 1, 2 HAVING count(*) >= 16 AND sum(prescriptions) IS NOT NULL))
+WHERE rk <= 100 ORDER BY state, total_rx DESC, ingredient""")
+
+LOE_CANDIDATES_SQL = chain_sql("SELECT * FROM candidates ORDER BY first_generic_approval, ingredient")
+
+MOLECULE_QUARTER_TOTALS_SQL = chain_sql("SELECT * FROM totals")
+
+APPROVAL_EVENT_PANEL_SQL = chain_sql("SELECT * FROM approval_panel")
+
+APPROVAL_EVENT_TRAJECTORY_SQL = chain_sql("""
+SELECT t, round_even(avg(price_index), 3) AS mean_index, round_even(median(price_index), 3) AS median_index,
+  count(price_index) AS n FROM approval_panel GROUP BY t ORDER BY t""")
+
+GENERIC_SHARE_SQL = chain_sql("SELECT * FROM shares_x")
+
+OBSERVED_ENTRY_SQL = chain_sql("SELECT * FROM entries_x")
+
+ENTRY_EVENT_PANEL_SQL = chain_sql("SELECT * FROM entry_panel")
+
+ENTRY_EVENT_TRAJECTORY_SQL = chain_sql("""
+SELECT t, round_even(avg(price_index), 3) AS mean_index, round_even(median(price_index), 3) AS median_index,
+  count(price_index) AS n FROM entry_panel GROUP BY t ORDER BY t""")
+
+UNLAUNCHED_PRICE_DRIFT_SQL = chain_sql("""
+SELECT ingredient, ea / er AS early_price, la / lr AS late_price, round_even((la / lr) / (ea / er), 3) AS price_drift
+FROM per WHERE er > 0 AND lr > 0 AND mrx >= 10000 ORDER BY price_drift DESC NULLS LAST, ingredient""", """
+rows_ AS (
+  SELECT s.*, row_number() OVER (PARTITION BY ingredient ORDER BY quarter_idx) AS pos,
+    count(*) OVER (PARTITION BY ingredient) AS n
+  FROM shares_x s WHERE ingredient IN (SELECT ingredient FROM entries_x WHERE cohort = 'unlaunched')),
+per AS (
+  SELECT ingredient, sum(amt) FILTER (WHERE pos <= 4) AS ea, sum(rx) FILTER (WHERE pos <= 4) AS er,
+    sum(amt) FILTER (WHERE pos > n - 4) AS la, sum(rx) FILTER (WHERE pos > n - 4) AS lr, avg(rx) AS mrx
+  FROM rows_ GROUP BY ingredient)""")
+
+TOP_MOLECULE_PANEL_SQL = chain_sql("SELECT * FROM top_panel")
+
+COMPLETE_SERIES_SQL = chain_sql("SELECT * FROM complete")
+
+SERIES_LAG_FEATURES_SQL = chain_sql("""
+SELECT state, ingredient, quarter_idx, year, quarter, prescriptions, n_suppressed_rows, y, y_lag1, y_lag2,
+  y_lag3, y_lag4, y_lag8, y_rollmean4, y_rollstd4, covid_shock, q2, q3, q4, fold FROM lagged""")
+
+MODELING_PANEL_BUILD_SQL = chain_sql(f"SELECT {PANEL_COLUMNS} FROM panel")
+
+ENTRY_FEATURES_SQL = chain_sql("""
+SELECT state, ingredient, quarter_idx, entry_q, generic_entry_occurred, quarters_since_entry FROM panel""")
+
+MOMENTUM_FEATURES_SQL = chain_sql("""
+SELECT state, ingredient, quarter_idx, y_lag1 - y_lag2 AS y_mom1, y_lag1 - y_lag4 AS y_mom4,
+  y_rollmean4 - y_lag8 AS y_drift FROM panel""")
+
+PANEL_SUMMARY_SQL = chain_sql("""
+SELECT count(DISTINCT (state, ingredient)) AS n_series,
+  count(DISTINCT (state, ingredient)) FILTER (WHERE entry_q IS NOT NULL) AS n_series_with_entry,
+  count_if(generic_entry_occurred = 1) AS post_entry_rows, count(*) AS n_rows, count_if(fold >= 0) AS test_rows
+FROM panel""")
