@@ -87,7 +87,9 @@ def lag_features(panel: DataFrame, lags=LAGS, first_test_quarter: int = FIRST_TE
 def entry_features(panel: DataFrame, fits: DataFrame) -> DataFrame:
     """Fitted entry quarter, post-entry flag and quarters since entry (0 without entry)."""
     entries = fits.select("ingredient", F.col("entry_quarter_idx").cast("int").alias("entry_q"))
-    out = panel.join(F.broadcast(entries), "ingredient", "left")
+    # One row per fitted molecule: adaptive execution broadcasts it when its
+    # measured size is small and falls back to a shuffle join otherwise.
+    out = panel.join(entries, "ingredient", "left")
     has = F.col("entry_q").isNotNull()
     return out.withColumns({
         "generic_entry_occurred": F.when(has & (F.col("quarter_idx") >= F.col("entry_q")), 1)

@@ -42,12 +42,14 @@ def stage_claims(raw: DataFrame, zone: str, rebalance: bool = True) -> DataFrame
     within each file so Parquet statistics skip the other kind on read.
     Returns the per-partition good and bad counts of this run.
     """
-    typed = stage_typed(raw)
+    # Rebalancing on the landed year and state (before typing) is the one
+    # shuffle the partitioned write needs anyway, and it spreads the text
+    # parsing over every task even when the landed files are few and large.
+    source = raw.hint("rebalance", "year", "state") if rebalance else raw
+    typed = stage_typed(source)
     tagged = typed.withColumn(
         ZONE_COLUMN, F.when(F.col(STAGED_FLAG), F.lit("staged")).otherwise(F.lit("quarantine")))
     out = tagged.drop(STAGED_FLAG)
-    if rebalance:
-        out = out.hint("rebalance", "year", "state")
     (out.sortWithinPartitions("year", "state", ZONE_COLUMN).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "state").parquet(zone))
     # Dynamic partition overwrite leaves no root marker; record the completed run.
