@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime
 import math
 
+import numpy as np
 import pytest
 
 from rxtide.operators import events as ev
 from rxtide.operators import features as ft
 from rxtide.operators import forecasting as fc
+from rxtide.operators import holt_winters as hw
 from rxtide.operators.erosion import fit_erosion
 
 
@@ -172,3 +174,83 @@ def test_entry_scenario_rejects_out_of_range(spark):
     bad = spark.createDataFrame([("CA", "m", 41)], "state string, ingredient string, entry_quarter int")
     with pytest.raises(Exception, match="entry_quarter"):
         fc.entry_scenario(bad).collect()
+
+
+def _brute_force_one_step(y, seasonal=True):
+    """Reference one-step forecast: every grid triple, least squares by lstsq, plain loops."""
+    n_state = 2 + hw.PERIOD if seasonal else 2
+    best = None
+    for a, b, g in hw._grid(seasonal):
+        def run(x0, data):
+            level, trend, season = x0[0], x0[1], list(x0[2:]) if seasonal else [0.0] * 4
+            fitted = []
+            for t, yt in enumerate(data):
+                s_old = season[t % 4]
+                fitted.append(level + trend + s_old)
+                new_level = a * (yt - s_old) + (1 - a) * (level + trend)
+                new_trend = b * (new_level - level) + (1 - b) * trend
+                if seasonal:
+                    season[t % 4] = g * (yt - level - trend) + (1 - g) * s_old
+                level, trend = new_level, new_trend
+            return np.array(fitted), level, trend, season
+        zero = np.zeros(2 + hw.PERIOD)
+        base = y - run(zero, y)[0]
+        cols = []
+        for i in range(n_state):
+            unit = zero.copy()
+            unit[i] = 1.0
+            cols.append(run(unit, np.zeros_like(y))[0])
+        coef = np.linalg.lstsq(np.stack(cols, axis=1), base, rcond=None)[0]
+        sse = float(np.sum((base - np.stack(cols, axis=1) @ coef) ** 2))
+        if best is None or sse < best[0] - 1e-9:
+            x0 = zero.copy()
+            x0[:n_state] = coef
+            _, level, trend, season = run(x0, y)
+            best = (sse, level + trend + season[len(y) % 4])
+    return best
+
+
+def test_batched_holt_winters_matches_brute_force():
+    rng = np.random.default_rng(7)
+    series = []
+    for n in (11, 11, 16, 24):
+        t = np.arange(n)
+        series.append(np.log1p(800 + 25 * t + 120 * np.sin(t * np.pi / 2) + rng.normal(0, 30, n)))
+    for y in series:
+        sse, expected = _brute_force_one_step(y)
+        got_sse, _, _ = hw.fit(y)
+        assert got_sse == pytest.approx(sse, rel=1e-6, abs=1e-9)
+        assert hw.forecast(y, 1)[0][0] == pytest.approx(expected, rel=1e-6)
+    # Several equal-length series fitted together give each one's own forecast.
+    same = np.stack([series[0], series[1]])
+    points, _ = hw.forecast_many(same, 1)
+    for k in range(2):
+        assert points[k, 0] == pytest.approx(hw.forecast(same[k], 1)[0][0], rel=1e-9)
+
+
+def test_global_trees_beat_a_constant_on_held_out_quarters(spark):
+    from rxtide.operators import trees
+
+    # Made-up series: levels differ by series, with a mild trend and a fourth-quarter bump.
+    rng = np.random.default_rng(3)
+    rows = []
+    for s in range(12):
+        for m in range(3):
+            level = 200 * (1 + s) * (1 + m)
+            for q in range(24):
+                rx = level * (1 + 0.01 * q) * (1.2 if q % 4 == 3 else 1.0) * rng.uniform(0.97, 1.03)
+                rows.append((f"S{s}", f"m{m}", q, 2018 + q // 4, q % 4 + 1, int(rx)))
+    df = spark.createDataFrame(rows, "state string, ingredient string, quarter_idx int, year int, "
+                                     "quarter int, prescriptions long")
+    panel = ft.lag_features(df.withColumn("n_suppressed_rows", df["prescriptions"] * 0)).cache()
+    cfg = trees.TreeConfig("check", trees=8, depth=4, min_rows_per_leaf=1, step_size=0.5)
+    pred = trees.predict_global_gbt(panel, cfg).collect()
+    assert len(pred) == 12 * 3 * 4
+    train_mean = float(np.mean([r[5] for r in rows if r[2] < 20]))
+    tree_err = np.mean([abs(r["prescriptions"] - r["y_pred"]) for r in pred])
+    const_err = np.mean([abs(r["prescriptions"] - train_mean) for r in pred])
+    assert tree_err < 0.25 * const_err
+    # The same seed gives the same forecasts.
+    again = {(r["state"], r["ingredient"], r["quarter_idx"]): r["y_pred"]
+             for r in trees.predict_global_gbt(panel, cfg).collect()}
+    assert all(again[(r["state"], r["ingredient"], r["quarter_idx"])] == r["y_pred"] for r in pred)

@@ -64,3 +64,18 @@ def test_stream_staging_survives_restart(spark, tmp_path):
     staged = read_stream_output(spark, out, "staged")
     bad = read_stream_output(spark, out, "quarantine")
     assert staged.count() == 3 + 1 and bad.count() == 1 + 2
+
+
+def test_stream_staging_equals_batch_staging(spark):
+    # The stream over the landed claims file yields exactly the batch job's rows.
+    from conftest import data_dir
+    from rxtide.plans.claims_reports import claims_staging
+    from rxtide.streaming.claims_stream import claims_stream_staging
+
+    folder = data_dir("sf0.001")
+    streamed = claims_stream_staging(spark, folder)
+    batch = claims_staging(spark, folder)
+    assert streamed.columns == batch.columns
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
