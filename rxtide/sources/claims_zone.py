@@ -77,8 +77,9 @@ def ingest_partitions(raw: DataFrame, root: str, datasets: DataFrame, years=None
         selected = selected.where(F.col("state").isin(list(states)))
 
     todo = selected
+    before = existing_partitions(spark, root)
     if not force:
-        existing = spark.createDataFrame(existing_partitions(spark, root), _KEYS)
+        existing = spark.createDataFrame(before, _KEYS)
         todo = selected.join(F.broadcast(existing), ["year", "state"], "left_anti")
 
     loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -86,7 +87,19 @@ def ingest_partitions(raw: DataFrame, root: str, datasets: DataFrame, years=None
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "state").parquet(root))
 
-    manifest = partition_manifest(todo, datasets, loaded_at)
+    if force:
+        counted = todo
+    else:
+        # The partitions written now are the folders that were not there
+        # before. Their counts come from the new files' Parquet footers, so
+        # the landed data is read once, by the load itself.
+        new = sorted(set(existing_partitions(spark, root)) - set(before))
+        counted = spark.createDataFrame([], RAW_CLAIMS)
+        if new:
+            # One set test over the partition columns only, so it prunes folders.
+            key = F.concat_ws("|", F.col("year").cast("string"), F.col("state"))
+            counted = scan_zone(spark, root).where(key.isin([f"{y}|{s}" for y, s in new]))
+    manifest = partition_manifest(counted, datasets, loaded_at)
     manifest_path = f"{root.rstrip('/')}/_manifest/load-{uuid.uuid4().hex[:12]}"
     manifest.coalesce(1).write.mode("error").parquet(manifest_path)
     return spark.read.schema(MANIFEST).parquet(manifest_path)
