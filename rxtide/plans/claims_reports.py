@@ -7,9 +7,11 @@ must write (the raw zone, the staging zone) do so in the shared work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxtide.operators import profiling as pf
 from rxtide.operators import staging as st
+from rxtide.plans import jobs
 from rxtide.plans.sql_chain import chain_sql
 from rxtide.plans.workspace import workspace
 from rxtide.session import fresh_dir
@@ -41,7 +43,10 @@ def claims_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (year, state): staged rows, quarantined rows and quarantine percentage."""
     ws = workspace(spark, source_dir)
-    return st.staging_report(ws.typed())
+    # The zone tags each row staged or quarantined, so counting the tags reads
+    # only the partition columns and the tag instead of re-parsing every row.
+    zone = jobs.read_zone(spark, ws.staging_zone())
+    return st.staging_report(zone.withColumn(st.STAGED_FLAG, F.col(jobs.ZONE_COLUMN) == "staged"))
 
 
 def partition_validation(spark: SparkSession, source_dir: str, max_pct: float = 5.0,
