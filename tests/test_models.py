@@ -177,7 +177,7 @@ def test_entry_scenario_rejects_out_of_range(spark):
 
 
 def _brute_force_one_step(y, seasonal=True):
-    """Reference one-step forecast: every grid triple, least squares by lstsq, plain loops."""
+    """Brute-force one-step forecast: every grid triple, least squares by lstsq, plain loops."""
     n_state = 2 + hw.PERIOD if seasonal else 2
     best = None
     for a, b, g in hw._grid(seasonal):
