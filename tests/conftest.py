@@ -6,19 +6,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
+from folders import data_dir
 from rxtide.session import build_session
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="rxtide-test-")

@@ -68,7 +68,7 @@ def test_stream_staging_survives_restart(spark, tmp_path):
 
 def test_stream_staging_equals_batch_staging(spark):
     # The stream over the landed claims file yields exactly the batch job's rows.
-    from conftest import data_dir
+    from folders import data_dir
     from rxtide.plans.claims_reports import claims_staging
     from rxtide.streaming.claims_stream import claims_stream_staging
 
