@@ -85,15 +85,16 @@ def baseline_backtest(panel: DataFrame) -> DataFrame:
     return backtest(panel, {"naive": predict_naive, "seasonal_naive": predict_seasonal_naive})
 
 
-def score_models(predictions: DataFrame) -> DataFrame:
-    """Per model: MASE (rows with scale > 0, 3 dp), sMAPE (2 dp) and prediction count."""
+def score_models(predictions: DataFrame, by=()) -> DataFrame:
+    """Per model (and ``by`` columns): MASE (rows with scale > 0, 3 dp), sMAPE (2 dp), count."""
     a, p = F.col("prescriptions"), F.col("y_pred")
     d = (F.abs(a) + F.abs(p)) / 2
-    return predictions.groupBy("model").agg(
+    keys = ["model", *by]
+    return predictions.groupBy(*keys).agg(
         F.round(F.avg(F.when(F.col("mase_scale") > 0, F.col("ase"))), 3).alias("mase"),
         F.round(F.lit(100.0) * F.avg(F.when(d > 0, F.abs(a - p) / d)), 2).alias("smape"),
         F.count(F.lit(1)).alias("n_preds"),
-    ).orderBy("model")
+    ).orderBy(*keys)
 
 
 def volume_tier_edges(predictions: DataFrame) -> tuple[float | None, float | None]:
@@ -325,6 +326,29 @@ def forecast_with_intervals(history: DataFrame, horizon: int = 8, min_obs: int =
     )
 
 
+def band_coverage(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Per forecast step h: how often the observed count falls inside the 95% band.
+
+    ``forecasts`` has state, ingredient, h, quarter_idx, forecast_rx, lo95 and
+    hi95; ``actuals`` has state, ingredient, quarter_idx and prescriptions.
+    Only quarters with an observed count are scored. Besides the coverage
+    (inclusive bounds, 1 dp) it reports the mean absolute percentage error of
+    the point forecast over positive actuals (2 dp).
+    """
+    obs = actuals.where(F.col("prescriptions").isNotNull()).select(
+        *SERIES, "quarter_idx", F.col("prescriptions").cast("double").alias("_actual"))
+    rows = forecasts.join(obs, [*SERIES, "quarter_idx"], "inner")
+    inside = F.col("_actual").between(F.col("lo95"), F.col("hi95"))
+    ape = F.when(F.col("_actual") > 0,
+                 F.abs(F.col("_actual") - F.col("forecast_rx")) / F.col("_actual"))
+    return rows.groupBy("h").agg(
+        F.count(F.lit(1)).alias("n_forecasts"),
+        F.count_if(inside).alias("n_inside"),
+        F.round(F.lit(100.0) * F.count_if(inside) / F.count(F.lit(1)), 1).alias("coverage_pct"),
+        F.round(F.lit(100.0) * F.avg(ape), 2).alias("mape"),
+    ).orderBy("h")
+
+
 # ------------------------------------------------------- price scenario
 
 DEFAULT_ENTRY_CURVE = (1.0, 0.85, 0.83, 0.85, 0.82, 0.81, 0.86, 0.85, 0.76)

@@ -52,6 +52,11 @@ def error_by_volume_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.error_by_volume_tier(backtest_predictions(spark, source_dir))
 
 
+def forecast_scores_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MASE, sMAPE and prediction count per baseline model and state: where each model wins."""
+    return fc.score_models(backtest_predictions(spark, source_dir), by=("state",))
+
+
 def training_rows(spark: SparkSession, source_dir: str, test_q: int = 20,
                   downweight_2020: bool = False) -> DataFrame:
     """Rows usable to train a one-step model for ``test_q``, with weights."""
@@ -140,6 +145,22 @@ def demand_forecast_intervals(spark: SparkSession, source_dir: str, horizon: int
     return fc.forecast_with_intervals(wh.series_history(fact, dim), horizon, min_obs)
 
 
+def interval_coverage(spark: SparkSession, source_dir: str, cutoff: int = 20, horizon: int = 4,
+                      min_obs: int = 12) -> DataFrame:
+    """Calibration of the interval forecasts on quarters held out from the fit.
+
+    Every series is forecast from its history before ``cutoff`` (the first
+    test quarter) exactly as the served forecasts are made; the bands are then
+    scored against the observed counts from ``cutoff`` on, per step ahead.
+    A well-calibrated 95% band covers about 95% of them.
+    """
+    dim, fact = workspace(spark, source_dir).warehouse()
+    history = wh.series_history(fact, dim)
+    train = history.where(F.col("quarter_idx") < cutoff)
+    forecasts = fc.forecast_with_intervals(train, horizon, min_obs)
+    return fc.band_coverage(forecasts, history.where(F.col("quarter_idx") >= cutoff))
+
+
 def entry_price_scenario(spark: SparkSession, source_dir: str, assumptions: DataFrame | None = None,
                          curve=fc.DEFAULT_ENTRY_CURVE) -> DataFrame:
     """Expected price index after an assumed entry quarter (default 24 for every listed series)."""
@@ -193,6 +214,13 @@ SELECT model, round(avg(ase) FILTER (WHERE mase_scale > 0), 3) AS mase,
   count(*) AS n_preds
 FROM backtest GROUP BY model ORDER BY model""")
 
+FORECAST_SCORES_BY_STATE_SQL = chain_sql("""
+SELECT model, state, round(avg(ase) FILTER (WHERE mase_scale > 0), 3) AS mase,
+  round(100.0 * avg(abs(prescriptions - y_pred) / ((abs(prescriptions) + abs(y_pred)) / 2))
+        FILTER (WHERE (abs(prescriptions) + abs(y_pred)) / 2 > 0), 2) AS smape,
+  count(*) AS n_preds
+FROM backtest GROUP BY model, state ORDER BY model, state""")
+
 ERROR_BY_VOLUME_TIER_SQL = chain_sql("""
 SELECT model, tier, round(avg(ase), 3) AS mase, count(*) AS n_rows FROM t GROUP BY 1, 2 ORDER BY 1, 2""", """
 r AS (SELECT *, sum(prescriptions) OVER (PARTITION BY state, ingredient) AS vol FROM backtest WHERE mase_scale > 0),

@@ -254,3 +254,17 @@ def test_global_trees_beat_a_constant_on_held_out_quarters(spark):
     again = {(r["state"], r["ingredient"], r["quarter_idx"]): r["y_pred"]
              for r in trees.predict_global_gbt(panel, cfg).collect()}
     assert all(again[(r["state"], r["ingredient"], r["quarter_idx"])] == r["y_pred"] for r in pred)
+
+
+def test_band_coverage_counts_inclusive_bounds(spark):
+    fc_rows = [("CA", "m", 1, 20, 100.0, 90.0, 110.0), ("CA", "m", 2, 21, 100.0, 80.0, 120.0),
+               ("TX", "m", 1, 20, 50.0, 40.0, 60.0), ("TX", "m", 2, 21, 50.0, 45.0, 55.0)]
+    forecasts = spark.createDataFrame(fc_rows, "state string, ingredient string, h int, quarter_idx int, "
+                                               "forecast_rx double, lo95 double, hi95 double")
+    act_rows = [("CA", "m", 20, 110), ("CA", "m", 21, 130), ("TX", "m", 20, 40), ("TX", "m", 21, None)]
+    actuals = spark.createDataFrame(act_rows, "state string, ingredient string, quarter_idx int, "
+                                              "prescriptions long")
+    out = {r["h"]: r for r in fc.band_coverage(forecasts, actuals).collect()}
+    assert (out[1]["n_forecasts"], out[1]["n_inside"], out[1]["coverage_pct"]) == (2, 2, 100.0)
+    assert (out[2]["n_forecasts"], out[2]["n_inside"], out[2]["coverage_pct"]) == (1, 0, 0.0)
+    assert out[1]["mape"] == round(100 * (10 / 110 + 10 / 40) / 2, 2)
