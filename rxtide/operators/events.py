@@ -57,9 +57,12 @@ def molecule_quarter_totals(fact: DataFrame, dim: DataFrame) -> DataFrame:
     ).select("ingredient", "year", "quarter", quarter_index().alias("quarter_idx"), "rx", "amt")
 
 
-def _price_columns(df: DataFrame, key: str, min_pre_rx: float, min_pre_rows: int | None) -> DataFrame:
-    """Adds pre-period gates and the price index; drops keys failing the gates."""
-    w = Window.partitionBy(key)
+def _price_columns(df: DataFrame, key, min_pre_rx: float, min_pre_rows: int | None) -> DataFrame:
+    """Adds pre-period gates and the price index; drops keys failing the gates.
+
+    ``key`` is the event's column or a list of columns.
+    """
+    w = Window.partitionBy(*([key] if isinstance(key, str) else key))
     pre = F.col("t").between(-4, -1)
     df = df.withColumns({
         "_pre_rows": F.count(F.when(pre, F.lit(1))).over(w),
@@ -98,9 +101,9 @@ def approval_event_panel(totals: DataFrame, candidates: DataFrame, min_pre_rx: f
                         "loe_quarter_idx")
 
 
-def _pre_stats(panel: DataFrame, key: str) -> DataFrame:
+def _pre_stats(panel: DataFrame, key) -> DataFrame:
     pre = F.col("t").between(-4, -1)
-    return panel.groupBy(key).agg(
+    return panel.groupBy(*([key] if isinstance(key, str) else key)).agg(
         F.avg(F.when(pre, F.col("rx"))).alias("_pre_rx"),
         F.try_divide(F.sum(F.when(pre, F.col("amt"))),
                      F.nullif(F.sum(F.when(pre, F.col("rx"))), F.lit(0))).alias("_pre_price"),
@@ -143,18 +146,21 @@ def candidate_molecules(candidates: DataFrame) -> DataFrame:
     return candidates.select(canonical_ingredient("ingredient").alias("ingredient")).distinct()
 
 
-def generic_share(staged: DataFrame, enriched: DataFrame, candidates: DataFrame) -> DataFrame:
+def generic_share(staged: DataFrame, enriched: DataFrame, candidates: DataFrame,
+                  by=()) -> DataFrame:
     """Per candidate molecule and quarter: rx, amount, generic and brand rx, generic share.
 
     The crosswalk is first cut to candidate molecules, so the claims join keeps
     only their rows before the aggregate; 'other' rows still count in rx.
+    ``by`` adds claims columns to the grouping (``("state",)`` gives per-state shares).
     """
+    by = list(by)
     xw = (enriched.join(candidate_molecules(candidates), "ingredient", "left_semi")
           .select("ndc9", "ingredient", "brand_generic"))
     claims = (visible(staged).where(F.col("quarter").isNotNull())
-              .select(claim_key("ndc").alias("ndc9"), "year", "quarter", RX, AMT))
+              .select(*by, claim_key("ndc").alias("ndc9"), "year", "quarter", RX, AMT))
     joined = claims.join(xw, "ndc9", "inner").withColumn("quarter_idx", quarter_index())
-    agg = joined.groupBy("ingredient", "quarter_idx").agg(
+    agg = joined.groupBy(*by, "ingredient", "quarter_idx").agg(
         F.sum(RX).alias("rx"), F.sum(AMT).alias("amt"),
         F.sum(F.when(F.col("brand_generic") == "generic", F.col(RX)).otherwise(0)).alias("rx_generic"),
         F.sum(F.when(F.col("brand_generic") == "brand", F.col(RX)).otherwise(0)).alias("rx_brand"),
@@ -210,6 +216,44 @@ def entry_erosion_fits(panel: DataFrame) -> DataFrame:
     ).orderBy(F.col("pre_rx_per_q").desc_nulls_last(), "ingredient")
 
 
+def state_entry_panel(state_shares: DataFrame, entries: DataFrame,
+                      min_pre_rx: float = 1000) -> DataFrame:
+    """Per state, the price index around each launched molecule's observed entry.
+
+    The anchor is the molecule's national entry quarter (``entries``), so every
+    state is measured from the same event. The pre-period gates of
+    :func:`entry_event_panel` apply per (state, molecule), with their own
+    volume threshold since a state holds a share of national volume.
+    """
+    launched = entries.where(F.col("cohort") == "launched").select("ingredient", "entry_q")
+    joined = state_shares.join(launched, "ingredient", "inner").withColumn(
+        "t", (F.col("quarter_idx") - F.col("entry_q")).cast("int"))
+    panel = _price_columns(joined, ["state", "ingredient"], min_pre_rx, None)
+    return panel.select("state", "ingredient", "quarter_idx", "t", "rx", "amt", "rx_generic",
+                        "rx_brand", "generic_share", "price_index", "entry_q")
+
+
+def state_entry_erosion_fits(panel: DataFrame) -> DataFrame:
+    """Per state and launched molecule: pre volume and price, fitted curve, shares."""
+    keys = ["state", "ingredient"]
+    fits = rounded_fit(fit_erosion(panel, keys))
+    shares = panel.groupBy(*keys).agg(
+        F.first("entry_q").alias("entry_quarter_idx"),
+        F.max(F.when(F.col("t") == 0, F.col("generic_share"))).alias("_share_entry"),
+        F.max_by("generic_share", "quarter_idx").alias("_share_end"),
+    )
+    out = fits.join(_pre_stats(panel, keys), keys).join(shares, keys)
+    return out.select(
+        *keys, F.col("entry_quarter_idx").cast("int").alias("entry_quarter_idx"),
+        F.bround("_pre_rx", 0).alias("pre_rx_per_q"),
+        F.bround("_pre_price", 2).alias("pre_price"),
+        "erosion_rate", "price_floor", "half_life_q",
+        F.col("n_points").alias("n_post_points"),
+        F.bround("_share_entry", 3).alias("share_at_entry"),
+        F.bround("_share_end", 3).alias("share_end"),
+    ).orderBy("ingredient", F.col("pre_rx_per_q").desc_nulls_last(), "state")
+
+
 def unlaunched_price_drift(shares: DataFrame, entries: DataFrame, min_rx: float = 10000) -> DataFrame:
     """Late-to-early price ratio for molecules without observed entry (3 dp).
 

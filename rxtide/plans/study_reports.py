@@ -114,6 +114,17 @@ def entry_event_trajectory(spark: SparkSession, source_dir: str, t_range=None,
     return ev.event_trajectory(workspace(spark, source_dir).entry_panel(min_pre_rx), t_range)
 
 
+def state_entry_erosion(spark: SparkSession, source_dir: str, min_pre_rx: float = 1000) -> DataFrame:
+    """Erosion curve per state and launched molecule, anchored on national observed entry.
+
+    Shows how far and how fast prices fall after generic entry in each state.
+    """
+    ws = workspace(spark, source_dir)
+    state_shares = ev.generic_share(ws.staged(), ws.enriched(), ws.candidates(), by=("state",))
+    panel = ev.state_entry_panel(state_shares, ws.entries(), min_pre_rx)
+    return ev.state_entry_erosion_fits(panel)
+
+
 def unlaunched_price_drift(spark: SparkSession, source_dir: str, min_rx: float = 10000) -> DataFrame:
     """Late-to-early price ratio of molecules without observed entry."""
     ws = workspace(spark, source_dir)

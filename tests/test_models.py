@@ -268,3 +268,25 @@ def test_band_coverage_counts_inclusive_bounds(spark):
     assert (out[1]["n_forecasts"], out[1]["n_inside"], out[1]["coverage_pct"]) == (2, 2, 100.0)
     assert (out[2]["n_forecasts"], out[2]["n_inside"], out[2]["coverage_pct"]) == (1, 0, 0.0)
     assert out[1]["mape"] == round(100 * (10 / 110 + 10 / 40) / 2, 2)
+
+
+def test_state_entry_erosion_recovers_each_states_curve(spark):
+    # Made-up shares: one molecule entering at quarter 8, eroding differently in two states.
+    planted = {"CA": (0.5, 0.4), "TX": (1.0, 0.6)}
+    rows = []
+    for state, (rate, floor) in planted.items():
+        for q in range(24):
+            t = q - 8
+            index = 1.0 if t < 0 else floor + (1 - floor) * math.exp(-rate * t)
+            rows.append((state, "m", q, 5000, 5000 * 10.0 * index, 100 * q, 4000, 0.02 * q))
+    shares = spark.createDataFrame(rows, "state string, ingredient string, quarter_idx int, rx long, "
+                                         "amt double, rx_generic long, rx_brand long, generic_share double")
+    entries = spark.createDataFrame([("m", 8, "launched")], "ingredient string, entry_q int, cohort string")
+    fits = {r["state"]: r for r in ev.state_entry_erosion_fits(ev.state_entry_panel(shares, entries)).collect()}
+    for state, (rate, floor) in planted.items():
+        assert fits[state]["erosion_rate"] == pytest.approx(rate, abs=1e-3)
+        assert fits[state]["price_floor"] == pytest.approx(floor, abs=1e-3)
+        assert fits[state]["entry_quarter_idx"] == 8 and fits[state]["n_post_points"] == 16
+        assert fits[state]["pre_price"] == 10.0
+    # A state below the pre-period volume threshold is left out.
+    assert ev.state_entry_panel(shares, entries, min_pre_rx=6000).count() == 0
