@@ -7,6 +7,8 @@ tree count actually trained; the default 0.01 trains 6 or 2 trees, and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,13 +95,24 @@ def forecast_backtest(spark: SparkSession, source_dir: str,
     return fc.score_models(spark.read.parquet(path))
 
 
-def _tree_scores(panel: DataFrame, configs, tree_fraction: float) -> tuple[DataFrame, DataFrame]:
+def _tree_scores(panel: DataFrame, configs, tree_fraction: float,
+                 parallel_configs: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Stacked, scaled predictions of several tree configurations.
+
+    Configurations are fitted from concurrent threads (each also fits its
+    folds concurrently); the fits are seeded, so the order does not matter.
+    """
     scales = fc.mase_scale(panel)
-    out = None
-    for cfg in configs:
-        preds = fc.attach_scale(trees.predict_global_gbt(panel, cfg.scaled(tree_fraction)),
-                                scales, cfg.name)
-        out = preds if out is None else out.unionByName(preds)
+
+    def run(cfg):
+        return fc.attach_scale(trees.predict_global_gbt(panel, cfg.scaled(tree_fraction)),
+                               scales, cfg.name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_configs)) as pool:
+        parts = list(pool.map(run, configs))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out, scales
 
 
