@@ -216,6 +216,38 @@ def entry_erosion_fits(panel: DataFrame) -> DataFrame:
     ).orderBy(F.col("pre_rx_per_q").desc_nulls_last(), "ingredient")
 
 
+def labeler_concentration(staged: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per molecule and quarter: how many labelers sell it and how concentrated their volume is.
+
+    Visible prescriptions are summed per molecule, quarter and labeler first
+    (the combine happens map-side, so a labeler holding a large share of rows
+    never lands in one task); labelers with a positive sum count. ``hhi`` is
+    the Herfindahl index of labeler shares on the 0..10,000 scale and
+    ``top_share`` the largest labeler's share. Competition after generic entry
+    shows as more labelers and a falling index.
+    """
+    keys = enriched.where(F.col("ingredient").isNotNull()).select("ndc9", "ingredient")
+    claims = (visible(staged).where(F.col("quarter").isNotNull())
+              .select(claim_key("ndc").alias("ndc9"), "labeler_code", "year", "quarter", RX))
+    per_labeler = (claims.join(keys, "ndc9", "inner")
+                   .withColumn("quarter_idx", quarter_index())
+                   .groupBy("ingredient", "quarter_idx", "labeler_code")
+                   .agg(F.sum(RX).alias("_rx"))
+                   .where(F.col("_rx") > 0))
+    agg = per_labeler.groupBy("ingredient", "quarter_idx").agg(
+        F.count(F.lit(1)).alias("n_labelers"),
+        F.sum("_rx").cast("long").alias("rx"),
+        F.sum(F.col("_rx").cast("double") * F.col("_rx").cast("double")).alias("_sq"),
+        F.max("_rx").alias("_top"),
+    )
+    total = F.col("rx").cast("double")
+    return agg.select(
+        "ingredient", "quarter_idx", "n_labelers", "rx",
+        (F.lit(10000.0) * F.col("_sq") / (total * total)).alias("hhi"),
+        (F.col("_top").cast("double") / total).alias("top_share"),
+    )
+
+
 def state_entry_panel(state_shares: DataFrame, entries: DataFrame,
                       min_pre_rx: float = 1000) -> DataFrame:
     """Per state, the price index around each launched molecule's observed entry.

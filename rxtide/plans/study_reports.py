@@ -125,6 +125,12 @@ def state_entry_erosion(spark: SparkSession, source_dir: str, min_pre_rx: float
     return ev.state_entry_erosion_fits(panel)
 
 
+def molecule_labeler_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labeler count, Herfindahl index and top labeler share per molecule and quarter."""
+    ws = workspace(spark, source_dir)
+    return ev.labeler_concentration(ws.staged(), ws.enriched())
+
+
 def unlaunched_price_drift(spark: SparkSession, source_dir: str, min_rx: float = 10000) -> DataFrame:
     """Late-to-early price ratio of molecules without observed entry."""
     ws = workspace(spark, source_dir)
@@ -257,3 +263,15 @@ SELECT count(DISTINCT (state, ingredient)) AS n_series,
   count(DISTINCT (state, ingredient)) FILTER (WHERE entry_q IS NOT NULL) AS n_series_with_entry,
   count_if(generic_entry_occurred = 1) AS post_entry_rows, count(*) AS n_rows, count_if(fold >= 0) AS test_rows
 FROM panel""")
+
+MOLECULE_LABELER_CONCENTRATION_SQL = chain_sql("""
+SELECT ingredient, quarter_idx, count(*) AS n_labelers, CAST(sum(lrx) AS BIGINT) AS rx,
+  10000.0 * sum(CAST(lrx AS DOUBLE) * CAST(lrx AS DOUBLE)) / (CAST(sum(lrx) AS DOUBLE) * CAST(sum(lrx) AS DOUBLE)) AS hhi,
+  CAST(max(lrx) AS DOUBLE) / CAST(sum(lrx) AS DOUBLE) AS top_share
+FROM per_labeler WHERE lrx > 0 GROUP BY ingredient, quarter_idx""", """
+per_labeler AS (
+  SELECT e.ingredient, (v.year - 2018) * 4 + v.quarter - 1 AS quarter_idx, v.labeler_code,
+    sum(v.number_of_prescriptions) AS lrx
+  FROM visible v JOIN enriched e ON substr(v.ndc, 1, 9) = e.ndc9
+  WHERE v.quarter IS NOT NULL AND e.ingredient IS NOT NULL
+  GROUP BY 1, 2, 3)""")
