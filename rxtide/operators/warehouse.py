@@ -94,6 +94,31 @@ def fact_with_ingredient(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return fact.join(dim, "drug_key", "inner").withColumn("quarter_idx", quarter_index())
 
 
+def state_price_dispersion(fact: DataFrame, dim: DataFrame, min_states: int = 2) -> DataFrame:
+    """Per molecule and quarter: how far the price per prescription differs between states.
+
+    A state's price is its reimbursed amount over its visible prescriptions
+    (cells with positive prescriptions and a known amount). Reported with at
+    least ``min_states`` priced states: their count, mean price, coefficient
+    of variation (sample deviation over mean) and highest-to-lowest ratio
+    (NULL when the lowest price is not positive).
+    """
+    rows = fact_with_ingredient(fact, dim).where(
+        (F.col("prescriptions") > 0) & F.col("amount_reimbursed").isNotNull())
+    priced = rows.select("ingredient", "quarter_idx",
+                         (F.col("amount_reimbursed") / F.col("prescriptions")).alias("_price"))
+    agg = priced.groupBy("ingredient", "quarter_idx").agg(
+        F.count(F.lit(1)).alias("n_states"),
+        F.avg("_price").alias("mean_price"),
+        F.stddev_samp("_price").alias("_sd"),
+        F.max("_price").alias("_max"), F.min("_price").alias("_min"))
+    return agg.where(F.col("n_states") >= min_states).select(
+        "ingredient", "quarter_idx", "n_states", "mean_price",
+        F.try_divide(F.col("_sd"), F.nullif(F.col("mean_price"), F.lit(0.0))).alias("cv"),
+        F.when(F.col("_min") > 0, F.col("_max") / F.col("_min")).alias("max_min_ratio"),
+    )
+
+
 def series_history(fact: DataFrame, dim: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Ordered quarterly history of the requested (state, ingredient) series.
 

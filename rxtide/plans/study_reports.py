@@ -125,6 +125,12 @@ def state_entry_erosion(spark: SparkSession, source_dir: str, min_pre_rx: float
     return ev.state_entry_erosion_fits(panel)
 
 
+def state_price_dispersion(spark: SparkSession, source_dir: str, min_states: int = 2) -> DataFrame:
+    """Spread of price per prescription across states, per molecule and quarter."""
+    dim, fact = workspace(spark, source_dir).warehouse()
+    return wh.state_price_dispersion(fact, dim, min_states)
+
+
 def molecule_labeler_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labeler count, Herfindahl index and top labeler share per molecule and quarter."""
     ws = workspace(spark, source_dir)
@@ -275,3 +281,12 @@ per_labeler AS (
   FROM visible v JOIN enriched e ON substr(v.ndc, 1, 9) = e.ndc9
   WHERE v.quarter IS NOT NULL AND e.ingredient IS NOT NULL
   GROUP BY 1, 2, 3)""")
+
+STATE_PRICE_DISPERSION_SQL = chain_sql("""
+SELECT ingredient, quarter_idx, count(*) AS n_states, avg(price) AS mean_price,
+  stddev_samp(price) / nullif(avg(price), 0) AS cv,
+  CASE WHEN min(price) > 0 THEN max(price) / min(price) END AS max_min_ratio
+FROM priced GROUP BY ingredient, quarter_idx HAVING count(*) >= 2""", """
+priced AS (
+  SELECT ingredient, quarter_idx, amount_reimbursed / prescriptions AS price
+  FROM fact_ing WHERE prescriptions > 0 AND amount_reimbursed IS NOT NULL)""")
