@@ -119,6 +119,30 @@ def state_price_dispersion(fact: DataFrame, dim: DataFrame, min_states: int = 2)
     )
 
 
+def suppression_bias(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per molecule: how much of its state-quarter grid small-cell suppression hides.
+
+    A cell is fully suppressed when it has claims rows but no visible count
+    (NULL prescriptions). Reports cells, fully suppressed cells and their
+    percentage (1 dp), suppressed claims rows, and visible prescriptions, most
+    hidden molecules first.
+    """
+    rows = fact_with_ingredient(fact, dim)
+    hidden = F.col("prescriptions").isNull()
+    agg = rows.groupBy("ingredient").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.count_if(hidden).alias("n_suppressed_cells"),
+        F.sum("n_suppressed_rows").cast("long").alias("n_suppressed_rows"),
+        F.sum("prescriptions").cast("long").alias("visible_rx"),
+    )
+    return agg.select(
+        "ingredient", "n_cells", "n_suppressed_cells",
+        F.round(F.lit(100.0) * F.col("n_suppressed_cells") / F.col("n_cells"), 1)
+        .alias("suppressed_cell_pct"),
+        "n_suppressed_rows", "visible_rx",
+    ).orderBy(F.col("suppressed_cell_pct").desc(), "ingredient")
+
+
 def series_history(fact: DataFrame, dim: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Ordered quarterly history of the requested (state, ingredient) series.
 

@@ -131,6 +131,12 @@ def state_price_dispersion(spark: SparkSession, source_dir: str, min_states: int
     return wh.state_price_dispersion(fact, dim, min_states)
 
 
+def suppression_bias(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per molecule, the share of state-quarter cells hidden by small-cell suppression."""
+    dim, fact = workspace(spark, source_dir).warehouse()
+    return wh.suppression_bias(fact, dim)
+
+
 def molecule_labeler_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labeler count, Herfindahl index and top labeler share per molecule and quarter."""
     ws = workspace(spark, source_dir)
@@ -290,3 +296,10 @@ FROM priced GROUP BY ingredient, quarter_idx HAVING count(*) >= 2""", """
 priced AS (
   SELECT ingredient, quarter_idx, amount_reimbursed / prescriptions AS price
   FROM fact_ing WHERE prescriptions > 0 AND amount_reimbursed IS NOT NULL)""")
+
+SUPPRESSION_BIAS_SQL = chain_sql("""
+SELECT ingredient, count(*) AS n_cells, count_if(prescriptions IS NULL) AS n_suppressed_cells,
+  round(100.0 * count_if(prescriptions IS NULL) / count(*), 1) AS suppressed_cell_pct,
+  CAST(sum(n_suppressed_rows) AS BIGINT) AS n_suppressed_rows,
+  CAST(sum(prescriptions) AS BIGINT) AS visible_rx
+FROM fact_ing GROUP BY ingredient ORDER BY suppressed_cell_pct DESC, ingredient""")
