@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Overwrite a result table as Parquet, or as CSV with a header."""
-    writer = df.write.mode("overwrite")
+def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None,
+                 overwrite: bool = False) -> None:
+    """Write a result table as Parquet, or as CSV with a header.
+
+    An existing table at ``path`` is replaced only when ``overwrite`` is set;
+    otherwise the write fails rather than remove it.
+    """
+    writer = df.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "parquet":
@@ -29,8 +34,11 @@ def read_result(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table to a new path in the shared folder and read it back, cutting the lineage.
+
+    The path must not exist yet; use a fresh folder per run.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

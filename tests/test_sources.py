@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 
+import pytest
 from pyspark.sql import types as T
 
 from rxtide.sources.approvals import load_approvals, read_approval_products
@@ -83,5 +84,8 @@ def test_result_tables_round_trip(spark, tmp_path):
         write_result(df, path, fmt)
         back = read_result(spark, path, schema, fmt)
         assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-        write_result(df.limit(1), path, fmt)
+        with pytest.raises(Exception):
+            write_result(df.limit(1), path, fmt)
+        assert read_result(spark, path, schema, fmt).count() == 3
+        write_result(df.limit(1), path, fmt, overwrite=True)
         assert read_result(spark, path, schema, fmt).count() == 1
