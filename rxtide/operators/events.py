@@ -248,6 +248,24 @@ def labeler_concentration(staged: DataFrame, enriched: DataFrame) -> DataFrame:
     )
 
 
+def state_observed_entry(state_shares: DataFrame, entries: DataFrame,
+                         threshold: float = 0.10) -> DataFrame:
+    """Per state and candidate molecule: when generics arrived there, against the nation.
+
+    ``state_entry_q`` is the first quarter whose state generic share reaches
+    ``threshold`` (NULL if never), ``national_entry_q`` the molecule's observed
+    national entry, and ``lag_q`` their difference: positive where generics
+    took hold later than nationally.
+    """
+    reached = (F.col("generic_share") >= F.lit(threshold)) & ~F.isnan("generic_share")
+    per = state_shares.groupBy("state", "ingredient").agg(
+        F.min(F.when(reached, F.col("quarter_idx"))).cast("int").alias("state_entry_q"))
+    national = entries.select("ingredient", F.col("entry_q").cast("int").alias("national_entry_q"))
+    return per.join(national, "ingredient", "left").select(
+        "state", "ingredient", "state_entry_q", "national_entry_q",
+        (F.col("state_entry_q") - F.col("national_entry_q")).cast("int").alias("lag_q"))
+
+
 def state_entry_panel(state_shares: DataFrame, entries: DataFrame,
                       min_pre_rx: float = 1000) -> DataFrame:
     """Per state, the price index around each launched molecule's observed entry.

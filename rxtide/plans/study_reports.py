@@ -114,6 +114,13 @@ def entry_event_trajectory(spark: SparkSession, source_dir: str, t_range=None,
     return ev.event_trajectory(workspace(spark, source_dir).entry_panel(min_pre_rx), t_range)
 
 
+def state_observed_entry(spark: SparkSession, source_dir: str, threshold: float = 0.10) -> DataFrame:
+    """First quarter of generic take-up per state and molecule, and its lag behind the nation."""
+    ws = workspace(spark, source_dir)
+    state_shares = ev.generic_share(ws.staged(), ws.enriched(), ws.candidates(), by=("state",))
+    return ev.state_observed_entry(state_shares, ws.entries(), threshold)
+
+
 def state_entry_erosion(spark: SparkSession, source_dir: str, min_pre_rx: float = 1000) -> DataFrame:
     """Erosion curve per state and launched molecule, anchored on national observed entry.
 
@@ -303,3 +310,19 @@ SELECT ingredient, count(*) AS n_cells, count_if(prescriptions IS NULL) AS n_sup
   CAST(sum(n_suppressed_rows) AS BIGINT) AS n_suppressed_rows,
   CAST(sum(prescriptions) AS BIGINT) AS visible_rx
 FROM fact_ing GROUP BY ingredient ORDER BY suppressed_cell_pct DESC, ingredient""")
+
+STATE_OBSERVED_ENTRY_SQL = chain_sql("""
+SELECT p.state, p.ingredient, p.state_entry_q, x.entry_q AS national_entry_q,
+  CAST(p.state_entry_q - x.entry_q AS INTEGER) AS lag_q
+FROM st_entry p LEFT JOIN entries_x x USING (ingredient)""", """
+st_shares AS (
+  SELECT v.state, e.ingredient, CAST((v.year - 2018) * 4 + v.quarter - 1 AS INTEGER) AS quarter_idx,
+    sum(v.number_of_prescriptions) AS rx,
+    coalesce(sum(v.number_of_prescriptions) FILTER (WHERE e.brand_generic = 'generic'), 0) AS rx_generic
+  FROM visible v JOIN enriched e ON substr(v.ndc, 1, 9) = e.ndc9
+  WHERE v.quarter IS NOT NULL AND e.ingredient IN (SELECT ingredient FROM cand_mol)
+  GROUP BY 1, 2, 3),
+st_entry AS (
+  SELECT state, ingredient, CAST(min(quarter_idx) FILTER (
+    WHERE CAST(rx_generic AS DOUBLE) / nullif(CAST(rx AS DOUBLE), 0) >= 0.1) AS INTEGER) AS state_entry_q
+  FROM st_shares GROUP BY state, ingredient)""")
