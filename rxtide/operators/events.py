@@ -266,6 +266,44 @@ def state_observed_entry(state_shares: DataFrame, entries: DataFrame,
         (F.col("state_entry_q") - F.col("national_entry_q")).cast("int").alias("lag_q"))
 
 
+def generic_labelers(staged: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per molecule and quarter: labelers with positive visible prescriptions of generic products."""
+    keys = (enriched.where(F.col("ingredient").isNotNull()
+                           & (F.col("brand_generic") == "generic"))
+            .select("ndc9", "ingredient"))
+    claims = (visible(staged).where(F.col("quarter").isNotNull())
+              .select(claim_key("ndc").alias("ndc9"), "labeler_code", "year", "quarter", RX))
+    per_labeler = (claims.join(keys, "ndc9", "inner")
+                   .withColumn("quarter_idx", quarter_index())
+                   .groupBy("ingredient", "quarter_idx", "labeler_code")
+                   .agg(F.sum(RX).alias("_rx"))
+                   .where(F.col("_rx") > 0))
+    return per_labeler.groupBy("ingredient", "quarter_idx").agg(
+        F.count(F.lit(1)).alias("n_generic_labelers"))
+
+
+def entry_competition_curve(panel: DataFrame, labelers: DataFrame) -> DataFrame:
+    """Per launched molecule: how the post-entry price index moves with generic competitors.
+
+    Uses the entry event panel's quarters from entry on (t >= 0) with a price
+    index; a quarter without generic labelers counts 0. ``slope_per_labeler``
+    is the least-squares slope of the price index on the labeler count (NULL
+    when the count never varies); a negative slope means each added generic
+    maker goes with a lower price.
+    """
+    pts = (panel.where((F.col("t") >= 0) & F.col("price_index").isNotNull())
+           .select("ingredient", "quarter_idx", "price_index")
+           .join(labelers, ["ingredient", "quarter_idx"], "left")
+           .withColumn("n_generic_labelers",
+                       F.coalesce(F.col("n_generic_labelers"), F.lit(0)).cast("double")))
+    return pts.groupBy("ingredient").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.avg("n_generic_labelers").alias("mean_generic_labelers"),
+        F.max("n_generic_labelers").cast("long").alias("max_generic_labelers"),
+        F.regr_slope("price_index", "n_generic_labelers").alias("slope_per_labeler"),
+    )
+
+
 def state_entry_panel(state_shares: DataFrame, entries: DataFrame,
                       min_pre_rx: float = 1000) -> DataFrame:
     """Per state, the price index around each launched molecule's observed entry.

@@ -121,6 +121,14 @@ def state_observed_entry(spark: SparkSession, source_dir: str, threshold: float
     return ev.state_observed_entry(state_shares, ws.entries(), threshold)
 
 
+def entry_competition_curve(spark: SparkSession, source_dir: str,
+                            min_pre_rx: float = 10000) -> DataFrame:
+    """Per launched molecule, the slope of the post-entry price index per generic labeler."""
+    ws = workspace(spark, source_dir)
+    labelers = ev.generic_labelers(ws.staged(), ws.enriched())
+    return ev.entry_competition_curve(ws.entry_panel(min_pre_rx), labelers)
+
+
 def state_entry_erosion(spark: SparkSession, source_dir: str, min_pre_rx: float = 1000) -> DataFrame:
     """Erosion curve per state and launched molecule, anchored on national observed entry.
 
@@ -326,3 +334,20 @@ st_entry AS (
   SELECT state, ingredient, CAST(min(quarter_idx) FILTER (
     WHERE CAST(rx_generic AS DOUBLE) / nullif(CAST(rx AS DOUBLE), 0) >= 0.1) AS INTEGER) AS state_entry_q
   FROM st_shares GROUP BY state, ingredient)""")
+
+ENTRY_COMPETITION_CURVE_SQL = chain_sql("""
+SELECT p.ingredient, count(*) AS n_points,
+  avg(CAST(coalesce(g.n, 0) AS DOUBLE)) AS mean_generic_labelers,
+  CAST(max(coalesce(g.n, 0)) AS BIGINT) AS max_generic_labelers,
+  regr_slope(p.price_index, CAST(coalesce(g.n, 0) AS DOUBLE)) AS slope_per_labeler
+FROM entry_panel p LEFT JOIN gen_lab g USING (ingredient, quarter_idx)
+WHERE p.t >= 0 AND p.price_index IS NOT NULL
+GROUP BY p.ingredient""", """
+gen_lab AS (
+  SELECT ingredient, quarter_idx, count(*) AS n FROM (
+    SELECT e.ingredient, CAST((v.year - 2018) * 4 + v.quarter - 1 AS INTEGER) AS quarter_idx,
+      v.labeler_code, sum(v.number_of_prescriptions) AS lrx
+    FROM visible v JOIN enriched e ON substr(v.ndc, 1, 9) = e.ndc9
+    WHERE v.quarter IS NOT NULL AND e.ingredient IS NOT NULL AND e.brand_generic = 'generic'
+    GROUP BY 1, 2, 3)
+  WHERE lrx > 0 GROUP BY 1, 2)""")
