@@ -20,10 +20,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Measure, its expression, and the least distance of the quartiles that counts:
 # in most groups nearly all texts have the same share of symbols or repeats, none.
 MEASURES = {
-    "word_length": (F.expr("word_chars / n_words"), 1.0),
-    "symbol_share": (F.expr("n_symbols / n_words"), 0.05),
-    "dup_line_share": (F.expr("n_dup_lines / n_lines"), 0.2),
-    "repeat_share": (F.expr("n_repeat_words / n_words"), 0.1),
+    "word_length": ("word_chars / n_words", 1.0),
+    "symbol_share": ("n_symbols / n_words", 0.05),
+    "dup_line_share": ("n_dup_lines / n_lines", 0.2),
+    "repeat_share": ("n_repeat_words / n_words", 0.1),
 }
 
 
@@ -75,7 +75,7 @@ def group_limits(measured: DataFrame, spread: float = 3.0, min_docs: int = 100)
     """
     passed = measured.filter(~F.col("base_failed"))
     own = passed.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(e.cast("double")).alias(m) for m, (e, _) in MEASURES.items()])
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(e).cast("double")).alias(m) for m, (e, _) in MEASURES.items()])
     own = stage(own, "quality-sketches")
     merged = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
     by_lang = own.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
@@ -92,18 +92,19 @@ def group_limits(measured: DataFrame, spread: float = 3.0, min_docs: int = 100)
     return out.select(F.col("o.lang").alias("_lang"), F.col("o.source").alias("_source"), *limits)
 
 
-def judge_quality(docs: DataFrame, spread: float = 3.0, min_docs: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, spread: float = 3.0, min_docs: int = 100, keep_text: bool = True) -> DataFrame:
     """``docs`` with its counts, ``base_failed`` and ``kept``.
 
     A text is kept if it passes the base rules (at least 50 words, at most half
     of them repeated) and every measure lies within its group's limits. A null
     language or source forms a group like any other; repeated rows each count.
-    An empty table gives an empty result.
+    An empty table gives an empty result. Without ``keep_text`` the texts are left out.
     """
-    measured = stage(measure_texts(docs.drop("kept")), "quality-measures")
+    measured = measure_texts(docs.drop("kept"))
+    measured = stage(measured if keep_text else measured.drop("text"), "quality-measures")
     limits = group_limits(measured, spread, min_docs)
     inside = ~F.col("base_failed")
     for m, (value, _) in MEASURES.items():
-        inside &= F.when(F.col("base_failed"), False).otherwise(value.between(F.col(f"{m}_min"), F.col(f"{m}_max")))
+        inside &= F.when(F.col("base_failed"), False).otherwise(F.expr(value).between(F.col(f"{m}_min"), F.col(f"{m}_max")))
     joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     return joined.select(*measured.columns, F.coalesce(inside, F.lit(False)).alias("kept"))

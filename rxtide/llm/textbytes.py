@@ -18,6 +18,8 @@ CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that are neither ASCII letters or digits nor part of a longer character.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
@@ -87,11 +89,11 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np
         i = j
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every run of bytes that are not white space."""
+def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every run of bytes that ``apart``, by default white space, doesn't mark."""
     if not len(data):
         return (np.zeros(0, dtype=np.int64),) * 3
-    solid = ~_WHITE[data]
+    solid = ~apart[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
