@@ -6,8 +6,8 @@ a probability equal to their weighted Jaccard similarity. Signatures are cut in
 bands, and texts that share a band are candidates.
 
 Copies of one text share one entry in all of this. In every band's bucket, texts
-are first compared with the bucket's smallest key alone, and verified links are
-joined into groups. Only texts of one bucket that are still in different groups
+are first compared with the bucket's most central one alone, and verified links
+are joined into groups. Only texts of one bucket that are still in different groups
 are then compared with each other, so a bucket full of alike texts costs one
 comparison each, and no link between groups is lost.
 """
@@ -15,10 +15,11 @@ comparison each, and no link between groups is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,8 +28,9 @@ from rxtide.llm.textbytes import SpanHasher, chunks, shingles, words
 from rxtide.session import ship_package
 
 WIDTH = 5
-BANDS, ROWS = 16, 4
+BANDS, ROWS = 32, 8
 SAMPLES = BANDS * ROWS
+PLANES = 4
 COUNTERS = 1 << 18
 STEP = 0.1
 LEAST_IDF = 0.75
@@ -148,38 +150,46 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
         sampler = WeightedSampler()
         mixers = np.random.default_rng(12).integers(1, 1 << 63, ROWS, dtype=np.uint64) | np.uint64(1)
         for batch in batches:
-            bands, signatures = [None] * batch.num_rows, [None] * batch.num_rows
+            bands, sketches = [None] * batch.num_rows, [None] * batch.num_rows
             for first, _, text, hashes, count in text_shingles(batch.column(2)):
                 if not len(text):
                     continue
                 begins = np.flatnonzero(np.diff(text, prepend=-1))
                 found = sampler.sample(begins, hashes, _levels(idf.value, hashes, count))
                 band = (found.reshape(len(begins), BANDS, ROWS) * mixers).sum(axis=2, dtype=np.uint64).view(np.int64)
-                for i, own, signature in zip(first + text[begins], band, found):
-                    bands[i], signatures[i] = own, signature.tobytes()
+                planes = np.stack([found >> np.uint32(p) & np.uint32(1) for p in range(PLANES)], axis=1).astype(bool)
+                sketch = np.packbits(planes, axis=2).reshape(len(begins), -1).view(np.int64)
+                for i, own, bits in zip(first + text[begins], band, sketch):
+                    bands[i], sketches[i] = own, bits
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                names=["doc_id", "text_key", "bands", "signature"])
+                [batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "bands", "sketch"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = stage(texts.select("doc_id", "text_key", "text").mapInArrow(
-        sign, f"doc_id {id_type}, text_key binary, bands array<long>, signature binary"), "near-signatures")
+        sign, f"doc_id {id_type}, text_key binary, bands array<long>, sketch array<long>"), "near-signatures")
     one = F.min(F.struct(F.col("doc_id").isNull().alias("z"), "doc_id"))
     classes = stage(signed.groupBy("text_key").agg(one.alias("own"), F.first("bands").alias("bands"),
-                                                   F.first("signature").alias("signature")), "near-classes")
+                                                   F.first("sketch").alias("sketch")), "near-classes")
     entries = classes.select("text_key", F.posexplode("bands").alias("band", "hash"))
-    shared = entries.groupBy("band", "hash").agg(F.min("text_key").alias("lead"), F.count("*").alias("n")).filter("n > 1")
-    buckets = stage(entries.join(shared.drop("n"), ["band", "hash"]), "near-buckets")
-
-    stars = buckets.filter("text_key != lead").select(F.col("lead").alias("a"), F.col("text_key").alias("b")).distinct()
+    shared = entries.groupBy("band", "hash").agg(F.count("*").alias("n")).filter("n > 1")
+    buckets = stage(entries.join(shared, ["band", "hash"]), "near-buckets")
+
+    # The text that shares most bands with others stands closest to them: an original among its edited copies.
+    pull = buckets.groupBy("text_key").agg(F.sum("n").alias("pull"))
+    leads = buckets.join(pull, "text_key").groupBy("band", "hash").agg(F.max(F.struct("pull", "text_key"))["text_key"].alias("lead"))
+    stars = (buckets.join(leads, ["band", "hash"]).filter("text_key != lead")
+             .select(F.least("lead", "text_key").alias("a"), F.greatest("lead", "text_key").alias("b")).distinct())
     links = _verified(stars, classes, texts, idf, similarity)
     placed = _placed(buckets, connected_components(links))
     mixed = placed.groupBy("band", "hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     sizes = placed.join(mixed, ["band", "hash"], "left_semi").groupBy("band", "hash", "root").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band", "hash").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-    apart = stage(placed.join(largest, ["band", "hash"]), "near-apart")
-    few = apart.filter("root != largest").select("band", "hash", F.col("text_key").alias("a"), F.col("root").alias("root_a"))
-    rest = (few.join(apart, ["band", "hash"]).filter("root_a != root and (root = largest or a < text_key)")
+    apart = stage(placed.join(largest, ["band", "hash"]).join(classes.select("text_key", "sketch"), "text_key"), "near-apart")
+    few = apart.filter("root != largest").select("band", "hash", F.col("text_key").alias("a"), F.col("root").alias("root_a"),
+                                                 F.col("sketch").alias("sketch_a"))
+    rest = (few.join(apart, ["band", "hash"])
+            .filter(F.expr("root_a != root and (root = largest or a < text_key)") & _may_link("sketch_a", "sketch", similarity))
             .select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct())
     links = stage(links.union(_verified(rest, classes, texts, idf, similarity)).distinct(), "near-links")
 
@@ -199,24 +209,25 @@ def _placed(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return stage(joined.withColumn("root", F.coalesce("root", "text_key")), "near-placed")
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
-    """The pairs (a, b) of text keys whose weighted Jaccard similarity is high enough.
+def _may_link(a: str, b: str, similarity: float) -> Column:
+    """Whether two sketches agree often enough for texts of this similarity.
 
-    Pairs whose signatures agree in far fewer entries than the similarity asks for,
-    by four standard deviations, need no look at their texts.
+    A sketch holds a few bits of every sample, one plane of bits after the other.
+    Pairs that fall short by three standard deviations are ruled out; samples
+    that differ look alike in all planes by chance once in 2 ** PLANES.
     """
-    least = similarity - 4 * (similarity * (1 - similarity) / SAMPLES) ** 0.5
+    words = SAMPLES // 64
+    differ = F.lit(0)
+    for w in range(words):
+        bits = [F.col(a)[p * words + w].bitwiseXOR(F.col(b)[p * words + w]) for p in range(PLANES)]
+        differ += F.bit_count(reduce(Column.bitwiseOR, bits))
+    least = similarity - 3 * (similarity * (1 - similarity) / SAMPLES) ** 0.5
+    return differ <= (1 - least) * SAMPLES * (1 - 0.5**PLANES)
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint32).reshape(-1, SAMPLES) for k in (2, 3))
-                keep = pa.array((a == b).mean(axis=1) >= least)
-                yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], names=["a", "b"])
-
-    side = [classes.select(F.col("text_key").alias(k), F.col("signature").alias(f"s{k}")) for k in "ab"]
-    likely = stage(pairs.join(side[0], "a").join(side[1], "b").select("a", "b", "sa", "sb")
-                   .mapInArrow(alike, "a binary, b binary"), "near-likely")
+
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
+    """The pairs (a, b) of text keys whose weighted Jaccard similarity is high enough."""
+    likely = stage(pairs, "near-likely")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
