@@ -29,6 +29,8 @@ from pyspark.sql.window import Window
 from rxtide.llm.tables import stage
 from rxtide.session import ship_package
 
+#: Rows of the table of queue lengths up to which every executor gets a copy of it.
+MOST_BROADCAST = 500_000
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -47,15 +49,25 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.most_words = most_words
         self.known: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]
+
+    def _encode_words(self, words: list[str], before: str) -> Iterator[bytes]:
+        """Encode words that follow ``before``, thousands at a time with newlines between them."""
+        for k in range(0, len(words), 2000):
+            ids = np.frombuffer(self._encode(["\n" + "\n".join(before + w for w in words[k : k + 2000])])[0], dtype=self.kind)
+            cuts = np.append(np.flatnonzero(ids == self.newline), len(ids))
+            first = 0 if not before else 1
+            yield from (ids[a + first : b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        """The ids of each text as little-endian numbers of type ``kind``."""
         if len(self.known) > self.most_words:
             self.known.clear()
         split = [t.replace("\n", " \n").split(" ") for t in texts]
@@ -63,7 +75,10 @@ class WordEncoder:
         # A word that ends in white space, or is nothing else, rules out encoding by words.
         plain = [w for w in new if w and not w[-1].isspace() and not w[1:2].isspace() and (w[0] == "\n" or not w[0].isspace())]
         self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self._encode([w if w[0] == "\n" else f" {w}" for w in plain])))
+        lines = [w for w in plain if w[0] == "\n"]
+        spaced = [w for w in plain if w[0] != "\n"]
+        self.known.update(zip(spaced, self._encode_words(spaced, " "), strict=True))
+        self.known.update(zip(lines, self._encode_words([w[1:] for w in lines], ""), strict=True))
         for text, words in zip(texts, split):
             parts = [self.known[w] for w in words[1:]]
             if text and not text[0].isspace() and None not in parts:
@@ -73,7 +88,8 @@ class WordEncoder:
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
-    """``docs`` without its text, with ``ids``, ``n``, and its place in its source's queue.
+    """``docs`` without its text, with ``ids`` (little-endian, 2 or 4 bytes each), their number
+    ``n``, and its place in its source's queue.
 
     ``part`` is the task that read the row and ``before`` the number of tokens of
     the same source that this task read earlier.
@@ -83,7 +99,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
     names.remove("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
+        encoder = WordEncoder(tokenizer_path)
+        end = np.array([end_id], dtype=encoder.kind).tobytes()
         part, queued = TaskContext.get().partitionId(), {}
         for whole in batches:
             for k in range(0, whole.num_rows, 256):
@@ -92,9 +109,9 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
                 before = []
                 for source, own in zip(batch.column(source_at).to_pylist(), ids):
                     before.append(queued.get(source, 0))
-                    queued[source] = before[-1] + len(own) // 4
+                    queued[source] = before[-1] + len(own) // len(end)
                 columns = [c for i, c in enumerate(batch.columns) if i != text_at]
-                columns += [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                columns += [pa.array(ids, pa.binary()), pa.array([len(x) // len(end) for x in ids], pa.int64()),
                             pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -145,14 +162,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, sha
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     everywhere = Window.partitionBy("source")
     parts = parts.select(F.col("source").alias("_source"), F.col("part").alias("_part"),
-                         F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("earlier"),
+                         "own", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("earlier"),
                          F.sum("own").over(everywhere).alias("in_source"))
-    total = tokens.agg(F.sum("n")).first()[0] or 1
+    parts = stage(parts, "token-parts")
+    n_parts, total = parts.agg(F.count("*"), F.sum("own")).first()
+    total = total or 1
     wanted = {k: v for k, v in (shares or {}).items() if v > 0}
     share = F.col("in_source") / F.lit(float(total))
     if wanted:
         named = F.create_map(*[F.lit(x) for kv in wanted.items() for x in kv])
         share = F.coalesce(F.try_element_at(named, F.col("source")), share * max(1e-6, 1 - sum(wanted.values())))
+    if n_parts <= MOST_BROADCAST:
+        parts = F.broadcast(parts)
     placed = tokens.join(parts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
     placed = (placed.withColumns({"share": share, "before": F.col("before") + F.col("earlier")})
               .withColumn("stretch", F.floor(F.col("before") / F.col("share") / stretch))
@@ -169,7 +190,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, sha
             queues[s].append((i, n))
         pieces = np.array(list(serve(queues, own, credit, length)), dtype=np.int64)
         item, start, size, sequence, offset = pieces.T
-        ids = rows["ids"].to_numpy()
+        ids = [np.frombuffer(x, dtype=f"<u{len(x) // n}").astype("<u4").tobytes() for x, n in zip(rows["ids"], rows["n"])]
         return pd.DataFrame({
             "doc_id": rows["doc_id"].to_numpy()[item], "source": source.to_numpy()[item], "start": start, "length": size,
             "ids": [ids[i][4 * a : 4 * (a + n)] for i, a, n in zip(item, start, size)],

@@ -185,7 +185,7 @@ def test_near_duplicates_match_brute_force(spark, odd):
 def test_words_encode_like_whole_texts():
     tokenizer = WordEncoder(tokenizer_path())
     texts = ["a b", "a  b", " a\n b", "a\n \nb", "", "x ", "\n\nx", "it's I'll  no", "a\tb \t c", "é ü\nß", "<|endoftext|> x", "a\n\n\nb c\r\nd"]
-    whole = [np.array(x.ids, dtype="<u4").tobytes() for x in tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    whole = [np.array(x.ids, dtype=tokenizer.kind).tobytes() for x in tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert list(tokenizer.encode(texts)) == whole
 
 
