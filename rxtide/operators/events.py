@@ -150,15 +150,16 @@ def generic_share(staged: DataFrame, enriched: DataFrame, candidates: DataFrame,
                   by=()) -> DataFrame:
     """Per candidate molecule and quarter: rx, amount, generic and brand rx, generic share.
 
-    The crosswalk is first cut to candidate molecules, so the claims join keeps
-    only their rows before the aggregate; 'other' rows still count in rx.
+    Claims are summed per product key and quarter first, and the crosswalk is cut
+    to candidate molecules, so the join sees few rows however large a product is; 'other' rows still count in rx.
     ``by`` adds claims columns to the grouping (``("state",)`` gives per-state shares).
     """
     by = list(by)
     xw = (enriched.join(candidate_molecules(candidates), "ingredient", "left_semi")
           .select("ndc9", "ingredient", "brand_generic"))
     claims = (visible(staged).where(F.col("quarter").isNotNull())
-              .select(*by, claim_key("ndc").alias("ndc9"), "year", "quarter", RX, AMT))
+              .groupBy(*by, claim_key("ndc").alias("ndc9"), "year", "quarter")
+              .agg(F.sum(RX).alias(RX), F.sum(AMT).alias(AMT)))
     joined = claims.join(xw, "ndc9", "inner").withColumn("quarter_idx", quarter_index())
     agg = joined.groupBy(*by, "ingredient", "quarter_idx").agg(
         F.sum(RX).alias("rx"), F.sum(AMT).alias("amt"),
@@ -228,7 +229,8 @@ def labeler_concentration(staged: DataFrame, enriched: DataFrame) -> DataFrame:
     """
     keys = enriched.where(F.col("ingredient").isNotNull()).select("ndc9", "ingredient")
     claims = (visible(staged).where(F.col("quarter").isNotNull())
-              .select(claim_key("ndc").alias("ndc9"), "labeler_code", "year", "quarter", RX))
+              .groupBy(claim_key("ndc").alias("ndc9"), "labeler_code", "year", "quarter")
+              .agg(F.sum(RX).alias(RX)))
     per_labeler = (claims.join(keys, "ndc9", "inner")
                    .withColumn("quarter_idx", quarter_index())
                    .groupBy("ingredient", "quarter_idx", "labeler_code")
@@ -272,7 +274,8 @@ def generic_labelers(staged: DataFrame, enriched: DataFrame) -> DataFrame:
                            & (F.col("brand_generic") == "generic"))
             .select("ndc9", "ingredient"))
     claims = (visible(staged).where(F.col("quarter").isNotNull())
-              .select(claim_key("ndc").alias("ndc9"), "labeler_code", "year", "quarter", RX))
+              .groupBy(claim_key("ndc").alias("ndc9"), "labeler_code", "year", "quarter")
+              .agg(F.sum(RX).alias(RX)))
     per_labeler = (claims.join(keys, "ndc9", "inner")
                    .withColumn("quarter_idx", quarter_index())
                    .groupBy("ingredient", "quarter_idx", "labeler_code")

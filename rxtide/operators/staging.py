@@ -45,7 +45,7 @@ def stage_typed(raw: DataFrame) -> DataFrame:
         F.col("product_code").cast("string").alias("product_code"),
         F.col("package_size").cast("string").alias("package_size"),
         strict_int("year", "year").alias("year"),
-        lenient_long("quarter").cast("int").alias("quarter"),
+        lenient_long("quarter").try_cast("int").alias("quarter"),
         (F.col("suppression_used") == F.lit("true")).alias("suppressed"),
         F.col("product_name").cast("string").alias("product_name"),
         lenient_double("units_reimbursed").alias("units_reimbursed"),

@@ -1,8 +1,4 @@
 """Backtests, scores and served forecasts over a folder of input tables.
-
-Tree-model reports take ``tree_fraction``: the share of each configuration's
-tree count actually trained; the default 0.01 trains 6 or 2 trees, and
-1.0 trains the full 600 or 200.
 """
 
 from __future__ import annotations
@@ -19,10 +15,6 @@ from rxtide.operators.features import SERIES
 from rxtide.plans.sql_chain import chain_sql
 from rxtide.plans.workspace import workspace
 
-# Reports train this share of each configuration's trees unless told otherwise:
-# MLlib boosting is sequential per tree, and the full study is 12,800 trees.
-DEFAULT_TREE_FRACTION = 0.01
-
 
 def naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Naive one-step forecasts of the test quarters."""
@@ -71,19 +63,17 @@ def ets_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.predict_ets(workspace(spark, source_dir).panel())
 
 
-def global_tree_forecast(spark: SparkSession, source_dir: str,
-                         tree_fraction: float = DEFAULT_TREE_FRACTION) -> DataFrame:
+def global_tree_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Boosted-tree one-step forecasts (baseline configuration) for every fold."""
-    cfg = trees.ABLATIONS[0].scaled(tree_fraction)
+    cfg = trees.ABLATIONS[0]
     return trees.predict_global_gbt(workspace(spark, source_dir).panel(), cfg)
 
 
-def forecast_backtest(spark: SparkSession, source_dir: str,
-                      tree_fraction: float = DEFAULT_TREE_FRACTION) -> DataFrame:
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """All four models over the folds, scored; predictions are written to the work folder."""
     ws = workspace(spark, source_dir)
     panel = ws.panel()
-    cfg = trees.ABLATIONS[0].scaled(tree_fraction)
+    cfg = trees.ABLATIONS[0]
     preds = fc.backtest(panel, {
         "naive": fc.predict_naive,
         "seasonal_naive": fc.predict_seasonal_naive,
@@ -95,7 +85,7 @@ def forecast_backtest(spark: SparkSession, source_dir: str,
     return fc.score_models(spark.read.parquet(path))
 
 
-def _tree_scores(panel: DataFrame, configs, tree_fraction: float,
+def _tree_scores(panel: DataFrame, configs,
                  parallel_configs: int = 2) -> tuple[DataFrame, DataFrame]:
     """Stacked, scaled predictions of several tree configurations.
 
@@ -105,7 +95,7 @@ def _tree_scores(panel: DataFrame, configs, tree_fraction: float,
     scales = fc.mase_scale(panel)
 
     def run(cfg):
-        return fc.attach_scale(trees.predict_global_gbt(panel, cfg.scaled(tree_fraction)),
+        return fc.attach_scale(trees.predict_global_gbt(panel, cfg),
                                scales, cfg.name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_configs)) as pool:
@@ -116,11 +106,10 @@ def _tree_scores(panel: DataFrame, configs, tree_fraction: float,
     return out, scales
 
 
-def ablation_study(spark: SparkSession, source_dir: str,
-                   tree_fraction: float = DEFAULT_TREE_FRACTION) -> DataFrame:
+def ablation_study(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tree backtest under the eight configurations: overall and per-fold MASE."""
     ws = workspace(spark, source_dir)
-    preds, _ = _tree_scores(ws.panel(), trees.ABLATIONS, tree_fraction)
+    preds, _ = _tree_scores(ws.panel(), trees.ABLATIONS)
     path = ws.path("ablation_predictions")
     preds.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path).where(F.col("mase_scale") > 0)
@@ -133,12 +122,11 @@ def ablation_study(spark: SparkSession, source_dir: str,
             .withColumnRenamed("model", "experiment").orderBy("experiment"))
 
 
-def entry_feature_experiment(spark: SparkSession, source_dir: str, radius: int = 4,
-                             tree_fraction: float = DEFAULT_TREE_FRACTION) -> DataFrame:
+def entry_feature_experiment(spark: SparkSession, source_dir: str, radius: int = 4) -> DataFrame:
     """Small down-weighted trees with and without entry features, overall and near entry."""
     ws = workspace(spark, source_dir)
     panel = ws.panel()
-    preds, _ = _tree_scores(panel, trees.ENTRY_EXPERIMENT, tree_fraction)
+    preds, _ = _tree_scores(panel, trees.ENTRY_EXPERIMENT)
     entry = panel.select(*SERIES, "quarter_idx", "entry_q")
     rows = (preds.join(entry, [*SERIES, "quarter_idx"], "left")
             .where(F.col("mase_scale") > 0))

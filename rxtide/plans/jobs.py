@@ -105,11 +105,11 @@ def refresh_concepts(crosswalk: DataFrame, parsed: DataFrame, concept_path: str)
 
 
 def write_crosswalk(directory: DataFrame, history: DataFrame, path: str) -> DataFrame:
-    """Build, write and key-check the crosswalk; the run fails on a repeated key."""
-    build_crosswalk(directory, history).write.mode("overwrite").parquet(path)
-    table = directory.sparkSession.read.parquet(path)
-    assert_unique_keys(table, "ndc9")
-    return table
+    """Build, key-check and write the crosswalk; on a repeated key nothing is written."""
+    built = build_crosswalk(directory, history)
+    assert_unique_keys(built, "ndc9")
+    built.write.mode("overwrite").parquet(path)
+    return directory.sparkSession.read.parquet(path)
 
 
 # ------------------------------------------------------------- warehouse

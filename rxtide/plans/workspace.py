@@ -9,7 +9,6 @@ warehouse and panel are computed once per run however many reports read them.
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 import uuid
 
@@ -24,15 +23,18 @@ from rxtide.session import work_root
 from rxtide.sources.approvals import load_approvals
 from rxtide.sources.directory import flatten_directory
 from rxtide.sources.replies import parse_code_status, parse_related_ingredients
-from rxtide.sources.tables import read_claims, read_input
+from rxtide.sources.tables import input_state, read_claims, read_input
 
 _LOCK = threading.Lock()
-_WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
+_WORKSPACES: dict[tuple[str, str, str], "Workspace"] = {}
 
 
 def workspace(spark: SparkSession, source_dir: str) -> "Workspace":
-    """The workspace of ``source_dir`` in this session's work folder (shared per process)."""
-    key = (work_root(spark), os.path.abspath(source_dir))
+    """The workspace of ``source_dir`` as it is now, in this session's work folder.
+
+    When input files are added or change, the next call starts a new workspace.
+    """
+    key = (work_root(spark), source_dir, input_state(spark, source_dir))
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None or ws.spark is not spark:
@@ -47,7 +49,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source = source_dir
-        tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+        tag = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
         self.root = f"{work_root(spark)}/pipeline-{tag}-{uuid.uuid4().hex[:8]}"
         self._lock = threading.RLock()
 
@@ -135,7 +137,7 @@ class Workspace:
         with self._lock:
             if not (jobs.table_ready(self.spark, f"{root}/dim_drug")
                     and jobs.table_ready(self.spark, f"{root}/fact_utilization")):
-                jobs.build_warehouse(self.staged(), self.enriched(), root)
+                jobs.build_warehouse(self.staged(), self.enriched(), root, fail_on_violation=False)
         return (self.spark.read.parquet(f"{root}/dim_drug"),
                 self.spark.read.parquet(f"{root}/fact_utilization"))
 

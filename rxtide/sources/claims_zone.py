@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxtide.sources.schemas import CLAIM_COLUMNS, CLAIMS_PAGE, RAW_CLAIMS
+from rxtide.sources.sinks import path_exists
 
 MANIFEST = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("state", T.StringType()),
@@ -67,7 +68,8 @@ def ingest_partitions(raw: DataFrame, root: str, datasets: DataFrame, years=None
 
     Existing partitions are skipped unless ``force`` is set, which replaces
     them whole (dynamic partition overwrite). A pair without rows gets no
-    partition. The manifest holds one row per partition written in this run.
+    partition. The manifest holds one row per partition written in this run,
+    and per partition whose load stopped before its manifest was written.
     """
     spark = raw.sparkSession
     selected = raw.select(*[F.col(c).cast("string").alias(c) for c in CLAIM_COLUMNS])
@@ -82,7 +84,7 @@ def ingest_partitions(raw: DataFrame, root: str, datasets: DataFrame, years=None
         existing = spark.createDataFrame(before, _KEYS)
         todo = selected.join(F.broadcast(existing), ["year", "state"], "left_anti")
 
-    loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    loaded_at = datetime.now(timezone.utc)
     out = todo.hint("rebalance", "year", "state") if rebalance else todo
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "state").parquet(root))
@@ -90,10 +92,14 @@ def ingest_partitions(raw: DataFrame, root: str, datasets: DataFrame, years=None
     if force:
         counted = todo
     else:
-        # The partitions written now are the folders that were not there
-        # before. Their counts come from the new files' Parquet footers, so
-        # the landed data is read once, by the load itself.
-        new = sorted(set(existing_partitions(spark, root)) - set(before))
+        # Partitions without a manifest row are those written now and those of
+        # an earlier load that stopped before its manifest. Their counts come
+        # from the files' Parquet footers, so the landed data is read once.
+        known = set()
+        if path_exists(spark, f"{root.rstrip('/')}/_manifest"):
+            rows = read_manifest(spark, root).select(F.col("year").cast("string"), "state").distinct()
+            known = {tuple(r) for r in rows.collect()}
+        new = sorted(set(existing_partitions(spark, root)) - known)
         counted = spark.createDataFrame([], RAW_CLAIMS)
         if new:
             # One set test over the partition columns only, so it prunes folders.

@@ -7,12 +7,34 @@ which also prunes unused nested fields at the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtide.session import table_path
 from rxtide.sources.schemas import INPUT_SCHEMAS
 
 
+def input_state(spark: SparkSession, root: str) -> str:
+    """A digest of the paths, sizes and times of all files below a folder of tables.
+
+    It changes when data lands, so tables derived from older files aren't reused.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed input table by name from ``root``."""
     path = table_path(root, name)

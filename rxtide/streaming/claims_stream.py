@@ -1,8 +1,8 @@
 """Continuous staging of arriving claims files with Structured Streaming.
 
 Landed claims files are read as a stream. Each micro-batch is typed exactly
-like the batch staging job and split into staged and quarantined rows, written
-to two tables under ``batch_id=<n>`` folders. Spark's checkpoint records which
+like the batch staging job and written once under its ``batch_id=<n>`` folder,
+tagged as staged or quarantined. Spark's checkpoint records which
 files each batch covered; a batch replayed after a stop rewrites its own
 folders (overwrite of that folder only), so no row is lost or written twice
 across restarts, and batch size or arrival order cannot change the result.
@@ -12,17 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from rxtide.operators.staging import (
-    QUARANTINE_COLUMNS, STAGED_COLUMNS, quarantined_rows, require_claim_columns, stage_typed,
-    staged_rows,
+    STAGED_FLAG, quarantined_rows, require_claim_columns, stage_typed, staged_rows,
 )
-from rxtide.session import fresh_dir
-from rxtide.sources.schemas import RAW_CLAIMS
+from rxtide.session import fresh_dir, table_path
+from rxtide.sources.schemas import RAW_CLAIMS, STAGED_CLAIMS
+from rxtide.sources.tables import is_folder, read_claims
+
+TAGGED = StructType([*STAGED_CLAIMS.fields, StructField("_raw_rx", StringType()), StructField("_raw_total_amt", StringType()),
+                     StructField(STAGED_FLAG, BooleanType())])
 
 
 def read_claims_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = 64) -> DataFrame:
     """Arriving claims files in ``folder`` (matching ``file_glob``) as a stream of text rows."""
     reader = spark.readStream.schema(RAW_CLAIMS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -32,18 +36,12 @@ def read_claims_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
 
 def start_staging_stream(stream: DataFrame, out_root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the staging stream; staged rows go to ``out_root/staged``, the rest to quarantine."""
+    """Start the staging stream; every row goes to ``out_root/claims``, tagged staged or not."""
     require_claim_columns(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = stage_typed(batch).persist()
-        try:
-            staged_rows(typed).write.mode("overwrite").parquet(
-                f"{out_root}/staged/batch_id={batch_id}")
-            quarantined_rows(typed).write.mode("overwrite").parquet(
-                f"{out_root}/quarantine/batch_id={batch_id}")
-        finally:
-            typed.unpersist()
+        (stage_typed(batch).write.mode("overwrite").partitionBy(STAGED_FLAG)
+            .parquet(f"{out_root}/claims/batch_id={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -53,14 +51,19 @@ def start_staging_stream(stream: DataFrame, out_root: str, checkpoint: str,
 
 def read_stream_output(spark: SparkSession, out_root: str, kind: str = "staged") -> DataFrame:
     """Rows written so far by the staging stream (``staged`` or ``quarantine``)."""
-    cols = STAGED_COLUMNS if kind == "staged" else QUARANTINE_COLUMNS
-    return spark.read.parquet(f"{out_root}/{kind}").select(*cols)
+    written = spark.read.schema(TAGGED).parquet(f"{out_root}/claims")
+    return staged_rows(written) if kind == "staged" else quarantined_rows(written)
 
 
 def claims_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the claims files of ``source_dir`` as a stream until all have arrived."""
+    # The stream imposes a schema, so missing columns show only in the files' own one.
+    require_claim_columns(read_claims(spark, source_dir))
     run = fresh_dir(spark, "claims_stream")
-    stream = read_claims_stream(spark, source_dir, "drug_claims*.parquet")
+    table = table_path(source_dir, "drug_claims")
+    # A stream reads folders: the table's own one, or the one that holds its single file.
+    stream = (read_claims_stream(spark, table) if is_folder(spark, table)
+              else read_claims_stream(spark, source_dir, "drug_claims.parquet"))
     query = start_staging_stream(stream, f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
