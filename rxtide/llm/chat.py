@@ -2,13 +2,15 @@
 
 Messages answer one another and form trees. Iterative self-joins double the
 distance that each message sees towards its root, so a tree of depth d takes
-about log2(d) joins. Branches, the paths from root to leaf, are ranked by the mean
+about log2(d) joins; small trees leave the joins early. Branches, the paths from root to leaf, are ranked by the mean
 score of their messages, and every chosen branch becomes one formatted
 conversation with a mask over what the assistant says.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,17 +43,18 @@ def transcript_replies(conversations: DataFrame) -> DataFrame:
 
 
 def _nodes(messages: DataFrame) -> DataFrame:
-    """Messages with a number in their tree (``at``) and that of what they answer (``up``).
+    """Messages with a number in their tree (``at``), that of what they answer (``up``) and the tree's size.
 
     A parent that is missing, or not earlier than its reply, leaves a root. Of
     messages that share a node id, the first is the one that replies answer.
     """
     order = Window.partitionBy("conv_id").orderBy("node", "role", "text")
     rows = messages.select("conv_id", "node", "parent", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score"))
-    rows = stage(rows.withColumn("at", F.row_number().over(order)), "chat-nodes")
+    rows = rows.withColumns({"at": F.row_number().over(order), "tree": F.count("*").over(Window.partitionBy("conv_id"))})
+    rows = stage(rows, "chat-nodes")
     firsts = rows.groupBy(F.col("conv_id").alias("c"), F.col("node").alias("p")).agg(F.min("at").alias("up"))
     joined = rows.join(firsts, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("parent") == F.col("p")), "left")
-    return joined.select("conv_id", "at", F.when(F.col("up") < F.col("at"), F.col("up")).alias("up"), "role", "text", "score")
+    return joined.select("conv_id", "at", F.when(F.col("up") < F.col("at"), F.col("up")).alias("up"), "tree", "role", "text", "score")
 
 
 def choose_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -60,23 +63,28 @@ def choose_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     Returns conv_id, branch (from 1, best first), depth (from 0), role and text.
     """
     nodes = stage(_nodes(messages), "chat-tree")
-    hops = [nodes.select("conv_id", "at", "up", F.col("score").alias("total"), F.lit(1).alias("size"))]
-    far = [F.col(f"far.{c}").alias(f"far_{c}") for c in ("conv_id", "at", "up", "total", "size")]
+    # Table k sees 2 ** k messages up. A tree with no more messages than that is done and goes no further.
+    hops = [nodes.select("conv_id", "at", "up", F.col("score").alias("total"), F.lit(1).alias("size"), "tree")]
+    far = [F.col(c).alias(f"far_{c}") for c in ("conv_id", "at", "up", "total", "size")]
     while hops[-1].filter("up is not null").limit(1).count():
-        further = hops[-1].alias("far").select(*far)
-        longer = hops[-1].join(further, F.col("conv_id").eqNullSafe(F.col("far_conv_id")) & (F.col("up") == F.col("far_at")), "left")
+        deep = hops[-1].filter(F.col("tree") > 2 ** (len(hops) - 1))
+        longer = deep.join(deep.select(*far), F.col("conv_id").eqNullSafe(F.col("far_conv_id")) & (F.col("up") == F.col("far_at")), "left")
         hops.append(stage(longer.select(
             "conv_id", "at", F.col("far_up").alias("up"), (F.col("total") + F.coalesce("far_total", F.lit(0.0))).alias("total"),
-            (F.col("size") + F.coalesce("far_size", F.lit(0))).alias("size")), "chat-hops"))
+            (F.col("size") + F.coalesce("far_size", F.lit(0))).alias("size"), "tree"), "chat-hops"))
+    last = len(hops) - 1
+    whole = reduce(DataFrame.union, [hop.filter(F.col("tree") <= 2**k) for k, hop in enumerate(hops[:-1])] + hops[-1:])
     answered = nodes.filter("up is not null").select(F.col("conv_id").alias("c"), F.col("up").alias("u")).distinct()
-    leaves = hops[-1].join(answered, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("at") == F.col("u")), "left_anti")
+    leaves = whole.join(answered, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("at") == F.col("u")), "left_anti")
     best = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("size")), F.desc("size"), "at")
-    path = (leaves.withColumn("branch", F.row_number().over(best)).filter(F.col("branch") <= branches)
-            .select("conv_id", "branch", "at"))
-    for hop in reversed(hops[:-1]):
-        step = hop.filter("up is not null").select(F.col("conv_id").alias("c"), F.col("at").alias("a"), "up")
+    leaves = stage(leaves.withColumn("branch", F.row_number().over(best)).filter(F.col("branch") <= branches)
+                   .select("conv_id", "branch", "at", F.least(F.ceil(F.log2("tree")), F.lit(last)).alias("hops")), "chat-leaves")
+    path = leaves.filter(F.col("hops") == last).drop("hops")
+    for k in reversed(range(last)):
+        step = hops[k].filter("up is not null").select(F.col("conv_id").alias("c"), F.col("at").alias("a"), "up")
         path = (path.join(step, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("at") == F.col("a")), "left")
-                .select("conv_id", "branch", F.explode(F.filter(F.array("at", "up"), lambda x: x.isNotNull())).alias("at")))
+                .select("conv_id", "branch", F.explode(F.filter(F.array("at", "up"), lambda x: x.isNotNull())).alias("at"))
+                .union(leaves.filter(F.col("hops") == k).drop("hops")))
     told = nodes.select(F.col("conv_id").alias("c"), F.col("at").alias("a"), "role", "text")
     order = Window.partitionBy("conv_id", "branch").orderBy("at")
     return (path.join(told, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("at") == F.col("a")))
