@@ -97,9 +97,13 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
     text_at, source_at = docs.columns.index("text"), docs.columns.index("source")
     names = [*docs.columns, "ids", "n", "part", "before"]
     names.remove("text")
+    # A worker loads a broadcast value once, so the tasks it runs one after the other share the known words.
+    kept = docs.sparkSession.sparkContext.broadcast([])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        if not kept.value:
+            kept.value.append(WordEncoder(tokenizer_path))
+        encoder = kept.value[0]
         end = np.array([end_id], dtype=encoder.kind).tobytes()
         part, queued = TaskContext.get().partitionId(), {}
         for whole in batches:
