@@ -72,6 +72,10 @@ class WeightedSampler:
     ln c - r * (t - b + 1). The lowest rank wins; element and t are the sample.
     The draws come from a table that the element's hash, spread anew for every k,
     points into, and ranks are tabulated per weight level.
+
+    The table is sorted by the rank at level 0, the weight of a rare shingle that
+    occurs once. Among such elements, most of any text, the smallest spread hash
+    therefore has the lowest rank, and only the winner's rank is looked up.
     """
 
     def __init__(self):
@@ -79,29 +83,55 @@ class WeightedSampler:
         self.r, self.c = rng.gamma(2, 1, (2, 1 << 16))
         self.b = rng.random(1 << 16)
         self.spread = rng.integers(1 << 62, 1 << 63, SAMPLES, dtype=np.uint64) | np.uint64(1)
+        order = np.argsort(self._rank(0), kind="stable")
+        self.r, self.c, self.b = self.r[order], self.c[order], self.b[order]
         self.ranks: dict[int, np.ndarray] = {}
 
     def _rank(self, level: int) -> np.ndarray:
-        if level not in self.ranks:
-            t = np.floor(level * STEP / self.r + self.b)
-            bits = (np.log(self.c) - self.r * (t - self.b + 1)).astype(np.float32).view(np.uint32)
-            ordered = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64)
-            self.ranks[level] = (ordered << np.uint64(32)) | (t.astype(np.int64) * 0x9E3779B1 & 0xFFFFFFFF).astype(np.uint64)
-        return self.ranks[level]
+        """Ranks of all draws at a level, as integers in the same order."""
+        t = np.floor(level * STEP / self.r + self.b)
+        bits = (np.log(self.c) - self.r * (t - self.b + 1)).astype(np.float32).view(np.uint32)
+        return np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64) << np.uint64(32)
+
+    def _table(self, levels: np.ndarray) -> np.ndarray:
+        for level in levels.tolist():
+            if level not in self.ranks:
+                self.ranks[level] = self._rank(level)
+        return np.concatenate([self.ranks[level] for level in levels.tolist()])
 
     def sample(self, begins: np.ndarray, hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """Signatures (texts x samples) of texts whose elements begin at ``begins``."""
-        kinds, at = np.unique(levels, return_inverse=True)
-        table = np.concatenate([self._rank(int(k)) for k in kinds])
-        row = (at << 16).astype(np.int64)
+        text = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(hashes)))
+        usual = levels == 0
+        at_zero = self._table(np.zeros(1, dtype=np.int64))
+        kinds, row = np.unique(np.append(levels[~usual], 0), return_inverse=True)
+        table, row = self._table(kinds), row[:-1].astype(np.uint64) << np.uint64(16)
+        parts = []
+        for chosen in (usual, ~usual):
+            owner = text[chosen]
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            parts.append((hashes[chosen], first, owner[first]))
+        (plain, plain_first, plain_text), (other, other_first, other_text) = parts
         out = np.empty((len(begins), SAMPLES), dtype=np.uint32)
         for k, odd in enumerate(self.spread):
-            spread = hashes * odd
-            found = table[row + (spread >> np.uint64(48)).astype(np.int64)] ^ (spread >> np.uint64(16) & np.uint64(0xFFFFFFFF))
-            out[:, k] = np.minimum.reduceat(found, begins).astype(np.uint32)
+            best = np.full(len(begins), np.iinfo(np.uint64).max)
+            if len(plain):
+                least = np.minimum.reduceat(plain * odd, plain_first)
+                best[plain_text] = at_zero[least >> np.uint64(48)] | _tie(least)
+            if len(other):
+                spread = other * odd
+                found = table[(row + (spread >> np.uint64(48))).view(np.int64)] | _tie(spread)
+                best[other_text] = np.minimum(best[other_text], np.minimum.reduceat(found, other_first))
+            # An element's rank differs for every t, so rank and hash together name the sample.
+            out[:, k] = (best ^ (best >> np.uint64(32)) * np.uint64(0x9E3779B1)).astype(np.uint32)
         return out
 
 
+def _tie(spread: np.ndarray) -> np.ndarray:
+    """The 32 bits of a spread hash that follow those which point into the table."""
+    return spread >> np.uint64(16) & np.uint64(0xFFFFFFFF)
+
+
 def _levels(idf: np.ndarray, hashes: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.rint(idf[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)] + np.log(count) / STEP).astype(np.int16)
 
