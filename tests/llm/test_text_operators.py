@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rxtide.llm import language
 from rxtide.llm.chat import format_conversations, read_conversations, transcript_replies
 from rxtide.llm.decontamination import PassageIndex, align, find_leaks
 from rxtide.llm.html_text import extract_main_text, main_text
@@ -167,6 +168,17 @@ def test_language_on_held_out_texts(spark, odd):
     assert odd_rows[1] == odd_rows[2] == odd_rows[3] == "und" != odd_rows[7]
 
 
+def test_rare_language_beside_a_large_script(spark, monkeypatch):
+    # Made-up text: 420,000 runs that occur twice, beside a language whose runs occur once.
+    large = "".join(map(chr, np.random.default_rng(5).integers(0x4E00, 0x9000, 420_000)))
+    docs = frame(spark, [(1, large, "large", "a"), (2, large, "large", "a"), (3, prose(3, 30), "small", "a")])
+    monkeypatch.setattr(language, "BLOCK", 300_000)
+    model = train_language_model(docs)
+    assert model.langs == ["large", "small"] and len(model.blocks) > 1
+    texts = frame(spark, [(1, large[500:900], None, "a"), (2, prose(3, 9), None, "a"), (3, prose(4, 9) + large[:9], None, "a")])
+    assert {r["doc_id"]: r["lang_pred"] for r in predict_language(texts, model).collect()} == {1: "large", 2: "small", 3: "small"}
+
+
 def test_near_duplicates_match_brute_force(spark, odd):
     base = prose(77, 120).split()
     rows = [(100 + i, " ".join(base[: 3 * i] + ["new"] + base[3 * i + 1:]), "en", "a") for i in range(30)]
