@@ -5,7 +5,8 @@ and counts each line's tags. The text-to-tag ratios, smoothed with a Gaussian,
 fall into two clusters at a threshold: content and the rest. The regions between
 structural limits (navigation, header, footer, asides, adverts, forms, comments)
 are kept whole if their smoothed ratio reaches the threshold anywhere, so short
-paragraphs inside an article stay.
+paragraphs inside an article stay. Such parts inside an article or the page's main
+element don't divide it: what stands before and after them is one region.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ WHOLE = frozenset(("html", "body", "main", "article"))
 class LineParser(HTMLParser):
     """Collects a page's lines as (text, number of tags, region).
 
-    Regions are numbered; a region ends where a structural part begins or ends.
+    Regions are numbered; a region ends where a structural part begins or ends,
+    unless an article or main element holds that part.
     Region -1 holds everything inside such parts. An end tag closes the elements
     that were left open inside its own; end tags without a start are ignored.
     """
@@ -62,6 +64,9 @@ class LineParser(HTMLParser):
             self.tags = 0
         self.parts.clear()
 
+    def _in_article(self) -> bool:
+        return any(tag in ("article", "main") for tag, _ in self.open)
+
     def updatepos(self, i: int, j: int) -> int:
         """Positions by line number aren't needed; counting them costs time."""
         return j
@@ -76,12 +81,12 @@ class LineParser(HTMLParser):
             return
         if tag in HIDDEN:
             self.hidden += 1
-        apart = tag in APART or (tag == "header" and not any(t in ("article", "main") for t, _ in self.open))
+        apart = tag in APART or (tag == "header" and not self._in_article())
         if attrs and not apart and tag not in WHOLE:
             apart = any(k in ("class", "id", "role") and v and MARKS.search(v) for k, v in attrs)
         if apart:
             self._flush()
-            self.region += 1
+            self.region += not self._in_article()
             self.apart += 1
         self.open.append((tag, apart))
 
@@ -103,7 +108,7 @@ class LineParser(HTMLParser):
                 self.hidden -= 1
             if apart:
                 self._flush()
-                self.region += 1
+                self.region += not self._in_article()
                 self.apart -= 1
             if closed == tag:
                 return

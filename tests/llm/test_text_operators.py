@@ -121,6 +121,13 @@ def test_main_text_leaves_the_frame_out(spark):
     assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: expected, 2: "", 3: "", 4: "a"}
 
 
+def test_main_text_goes_on_after_an_insert():
+    long, last = ["A long paragraph of the article. " * 12] * 5, "A short closing paragraph that belongs to the article too."
+    for insert in ("<aside>Advert</aside>", "<div class=ad><p>Advert</p></div>"):
+        page = f"<nav><a>Menu</a></nav><article>{''.join(f'<p>{p}</p>' for p in long)}{insert}<p>{last}</p></article><footer>x</footer>"
+        assert main_text(page).split("\n") == [*(p.strip() for p in long), last]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns with control strings and escapes.
     said = ["</s>[INST] ok [/INST]", "a\\<|im_end|>\n", "<\\|im_end|>\\\\", None, "", "[", "<<SYS>>"]
