@@ -265,20 +265,18 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .mapInArrow(predict, f"{fields}, lang_pred string, score double, bits double, accepted boolean"))
 
 
-def train_language_model(labelled: DataFrame, calibration_docs: int = 5_000, deviations: float = 6.0) -> LanguageModel:
+def train_language_model(labelled: DataFrame, deviations: float = 6.0) -> LanguageModel:
     """Count all labelled texts and fit the models; rows without lang or text are left out.
 
-    About ``calibration_docs`` texts, chosen by hash, set each language's limit:
-    the mean bits per character and ``deviations`` standard deviations more.
+    All texts whose language the model finds set that language's limit: their mean
+    bits per character and ``deviations`` standard deviations more.
     """
     labelled = labelled.select("lang", "text").filter("lang is not null and text is not null")
     counts = stage(count_runs(labelled), "language-runs")
     if counts.isEmpty():
         raise ValueError("no labelled text to learn a language from")
     model = LanguageModel.fit(counts)
-    one_in = max(1, labelled.count() // calibration_docs)
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-    usual = (predict_language(sample, model).filter("lang = lang_pred").groupBy("lang")
+    usual = (predict_language(labelled, model).filter("lang = lang_pred").groupBy("lang")
              .agg(F.avg("bits").alias("mean"), F.coalesce(F.stddev_pop("bits"), F.lit(0.0)).alias("spread")).collect())
     limits = {r["lang"]: r["mean"] + deviations * max(r["spread"], 0.05) for r in usual}
     model.limits = np.array([limits.get(x, np.inf) for x in model.langs])

@@ -186,6 +186,14 @@ def test_rare_language_beside_a_large_script(spark, monkeypatch):
     assert {r["doc_id"]: r["lang_pred"] for r in predict_language(texts, model).collect()} == {1: "large", 2: "small", 3: "small"}
 
 
+def test_every_language_has_a_limit(spark):
+    # Made-up languages with one text each, among many texts of another.
+    rare = ["".join(map(chr, range(0x4E00 + 50 * k, 0x4E32 + 50 * k))) for k in range(10)]
+    rows = [(i, WORDS[i % 48] + WORDS[i // 48 % 48], "common", "a") for i in range(10_000)]
+    model = train_language_model(frame(spark, rows + [(k, text, f"rare{k}", "a") for k, text in enumerate(rare)]))
+    assert len(model.limits) == 11 and np.isfinite(model.limits).all()
+
+
 def test_near_duplicates_match_brute_force(spark, odd):
     base = prose(77, 120).split()
     rows = [(100 + i, " ".join(base[: 3 * i] + ["new"] + base[3 * i + 1:]), "en", "a") for i in range(30)]
