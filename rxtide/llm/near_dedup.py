@@ -155,11 +155,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The group of every document: doc_id, text_key, group_id, n_links, is_first.
+    """The group of every document: doc_id, text_key, group_id, is_first.
 
     Groups join texts linked by a similarity of ``similarity`` or more; ``group_id``
     is the smallest doc_id in the group and ``is_first`` marks that document.
-    ``n_links`` counts the verified links of the document's text to other texts.
 
     A null text counts as empty. Texts with fewer than five words form one
     shingle; texts without words are copies of equal texts only. Repeated rows are
@@ -224,13 +223,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     links = stage(links.union(_verified(rest, classes, texts, idf, similarity)).distinct(), "near-links")
 
     roots = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("n_links"))
     known = (classes.select("text_key", "own").join(roots.withColumnRenamed("key", "text_key"), "text_key", "left")
-             .join(degree, "text_key", "left").withColumn("root", F.coalesce("root", "text_key")))
+             .withColumn("root", F.coalesce("root", "text_key")))
     firsts = known.groupBy("root").agg(F.min(F.struct("own", "text_key")).alias("first"))
-    known = known.join(firsts, "root").select("text_key", "first", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    known = known.join(firsts, "root").select("text_key", "first")
     return signed.select("doc_id", "text_key").join(known, "text_key").select(
-        "doc_id", "text_key", F.col("first.own.doc_id").alias("group_id"), "n_links",
+        "doc_id", "text_key", F.col("first.own.doc_id").alias("group_id"),
         (F.col("doc_id").eqNullSafe(F.col("first.own.doc_id")) & (F.col("text_key") == F.col("first.text_key"))).alias("is_first"))
 
 

@@ -85,8 +85,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group of near duplicates of every document, and its text's links to other texts."""
-    return near_duplicate_groups(read_table(spark, source_dir, "documents")).select("doc_id", "group_id", "n_links")
+    """Group of near duplicates of every document."""
+    return near_duplicate_groups(read_table(spark, source_dir, "documents")).select("doc_id", "group_id")
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -200,7 +200,9 @@ def test_near_duplicates_match_brute_force(spark, odd):
     rows += [(200 + i, prose(i + 300, 60) + " " + " ".join(base[:20]), "en", "a") for i in range(20)]
     docs = frame(spark, rows).union(odd)
     found = collections.defaultdict(set)
-    for r in near_duplicate_groups(docs).collect():
+    groups = near_duplicate_groups(docs)
+    assert groups.columns == ["doc_id", "text_key", "group_id", "is_first"]
+    for r in groups.collect():
         found[r["group_id"]].add(r["doc_id"])
     assert found[100] == set(range(100, 130)) and all(found[i] == {i} for i in range(200, 220))
     assert found[1] == {1, 2} and found[5] == {5}
