@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from rxtide.llm.chat import format_conversations, read_conversations, transcript_replies
 from rxtide.llm.decontamination import find_leaks
 from rxtide.llm.html_text import extract_main_text
+from rxtide.llm.importance import sample_towards
 from rxtide.llm.language import predict_language, train_language_model
 from rxtide.llm.line_dedup import drop_shared_lines
 from rxtide.llm.near_dedup import near_duplicate_groups
+from rxtide.llm.ngram_join import similar_ngram_groups
 from rxtide.llm.packing import pack_documents
 from rxtide.llm.quality import COUNTS, judge_quality
 from rxtide.llm.sharding import shuffle_into_shards
@@ -100,3 +102,14 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     found = find_leaks(docs, read_table(spark, source_dir, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents joined where their sets of four-word shingles are 85 percent alike."""
+    return similar_ngram_groups(read_table(spark, source_dir, "documents"), percent=85, width=4)
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of all documents, drawn towards the words of the benchmark texts."""
+    docs, target = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return sample_towards(docs, target, share=25, seed=7, min_words=20, buckets=10_000)
