@@ -1,29 +1,34 @@
-"""Additive Holt-Winters smoothing (trend plus period-4 season) for one short series.
+"""Additive Holt-Winters smoothing (trend plus period-4 season) for many short series.
 
-This is the per-series helper that the forecasting jobs call inside grouped
-pandas functions; Spark distributes the series, this fits one of them.
-
-For fixed smoothing weights (alpha, beta, gamma) the one-step errors are linear
-in the initial state (level, trend and four seasonal terms), so the initial
-state comes from a least-squares solve. The weights are chosen from a fixed
-grid by the smallest sum of squared one-step errors. Recurrences:
+This is the helper that the forecasting jobs call inside pandas functions; Spark
+distributes the series, this fits those of one batch together. Recurrences:
 
     level[t]  = a (y[t] - s[t-4]) + (1 - a)(level[t-1] + trend[t-1])
     trend[t]  = b (level[t] - level[t-1]) + (1 - b) trend[t-1]
     s[t]      = g (y[t] - level[t-1] - trend[t-1]) + (1 - g) s[t-4]
     forecast  = level + h * trend + latest season term for that quarter
+
+For fixed smoothing weights (a, b, g) the one-step errors are linear in the initial
+state (level, trend and four seasonal terms), so least squares gives that state.
+The weights, each from 0 to 1, minimise the sum of squared one-step errors: a grid
+finds a start for every series, and Levenberg-Marquardt steps, taken for all series at
+once, go on from there. A step is kept only if it lowers the error, so the result is
+never worse than the grid's best.
 """
 
 from __future__ import annotations
 
 import itertools
+from functools import lru_cache
 
 import numpy as np
 
 PERIOD = 4
 ALPHAS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99)
-BETAS = (0.0, 0.01, 0.05, 0.1, 0.2, 0.3)
-GAMMAS = (0.0, 0.01, 0.05, 0.1, 0.2, 0.3, 0.5)
+BETAS = (0.0, 0.01, 0.05, 0.1, 0.2, 0.3, 0.6, 0.9)
+GAMMAS = (0.0, 0.01, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8)
+STEPS = 20
+NUDGE = 1e-6
 
 
 def _grid(seasonal: bool) -> np.ndarray:
@@ -34,18 +39,16 @@ def _grid(seasonal: bool) -> np.ndarray:
 def _filter(y: np.ndarray, x0: np.ndarray, w: np.ndarray, seasonal: bool):
     """Run the recursions for many weight triples and initial states at once.
 
-    ``y`` is (..., C, K, n), ``x0`` is (..., C, K, 2 + PERIOD) and ``w`` is
-    (C, 3): C weight triples, each with K parallel runs (the data plus unit
-    responses), for any number of leading series dimensions. Returns one-step
-    forecasts (..., C, K, n) and the final level, trend and season.
+    ``y`` is (..., K, n), ``x0`` is (..., K, 2 + PERIOD) and ``w`` is (..., 3): one
+    weight triple for each K parallel runs. Returns one-step forecasts (..., K, n)
+    and the final level, trend and season.
     """
-    a, b, g = (w[:, i][:, None] for i in range(3))
+    a, b, g = (w[..., i, None] for i in range(3))
     level = x0[..., 0].copy()
     trend = x0[..., 1].copy()
     season = x0[..., 2:].copy() if seasonal else np.zeros(x0.shape[:-1] + (PERIOD,))
-    n = y.shape[-1]
     fitted = np.empty_like(y)
-    for t in range(n):
+    for t in range(y.shape[-1]):
         s_idx = t % PERIOD
         s_old = season[..., s_idx].copy()
         fitted[..., t] = level + trend + s_old
@@ -58,6 +61,13 @@ def _filter(y: np.ndarray, x0: np.ndarray, w: np.ndarray, seasonal: bool):
     return fitted, level, trend, season
 
 
+def _responses(n: int, w: np.ndarray, seasonal: bool) -> np.ndarray:
+    """One-step forecasts (..., n, states) that unit initial states cause in data of zeros."""
+    n_state = 2 + PERIOD if seasonal else 2
+    x0 = np.broadcast_to(np.eye(2 + PERIOD)[:n_state], w.shape[:-1] + (n_state, 2 + PERIOD))
+    return np.swapaxes(_filter(np.zeros(w.shape[:-1] + (n_state, n)), x0, w, seasonal)[0], -1, -2)
+
+
 def _least_squares(design: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Batched least squares through the normal equations.
 
@@ -74,6 +84,65 @@ def _least_squares(design: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.solve(gram, rhs)[..., 0]
 
 
+@lru_cache(maxsize=64)
+def _grid_errors(n: int, seasonal: bool) -> np.ndarray:
+    """Per grid triple, the matrix (n, n) that turns a series into its one-step errors.
+
+    Errors are linear in the series, so these matrices serve every series of length n.
+    """
+    w = _grid(seasonal)
+    unit = np.broadcast_to(np.eye(n), (len(w), n, n))
+    direct = np.eye(n) - np.swapaxes(_filter(unit, np.zeros((len(w), n, 2 + PERIOD)), w, seasonal)[0], -1, -2)
+    left, size, _ = np.linalg.svd(_responses(n, w, seasonal), full_matrices=False)
+    left = left * (size > 1e-10 * size[:, :1])[:, None, :]
+    return direct - left @ (np.swapaxes(left, -1, -2) @ direct)
+
+
+def _errors(ys: np.ndarray, w: np.ndarray, seasonal: bool) -> tuple[np.ndarray, np.ndarray]:
+    """One-step errors (S, C, n) and best initial states of S series under C weight triples each."""
+    data = np.broadcast_to(ys[:, None, None, :], w.shape[:2] + (1, ys.shape[1]))
+    fitted = _filter(data, np.zeros(w.shape[:2] + (1, 2 + PERIOD)), w, seasonal)[0][:, :, 0]
+    base, design = ys[:, None, :] - fitted, _responses(ys.shape[1], w, seasonal)
+    coef = _least_squares(design, base)
+    return base - (design @ coef[..., None])[..., 0], coef
+
+
+def _refine(ys: np.ndarray, w: np.ndarray, seasonal: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower every series' squared error from its weights ``w`` (S, 3) on."""
+    free = 3 if seasonal else 2
+    trial, damping = w.copy(), np.full(len(w), 1e-3)
+    sse = np.full(len(w), np.inf)
+    state = slope = error = None
+    for _ in range(STEPS):
+        side = np.where(trial > 0.5, -NUDGE, NUDGE)
+        points = np.repeat(trial[:, None, :], 1 + free, axis=1)
+        for i in range(free):
+            points[:, 1 + i, i] += side[:, i]
+        errors, coef = _errors(ys, points, seasonal)
+        found = np.einsum("sn,sn->s", errors[:, 0], errors[:, 0])
+        jacobian = (errors[:, 1:] - errors[:, :1]) / side[:, :free, None]
+        better = found < sse
+        if error is None:
+            error, slope, state = errors[:, 0].copy(), jacobian, coef[:, 0].copy()
+        gained = np.where(better, sse - found, 0.0)
+        error[better], slope[better], state[better] = errors[better, 0], jacobian[better], coef[better, 0]
+        w, sse = np.where(better[:, None], trial, w), np.where(better, found, sse)
+        damping = np.where(better, damping / 5, damping * 6)
+        if not np.any(gained > 1e-10 * sse) and np.all(damping > 1e3):
+            break
+        gradient = np.einsum("sin,sn->si", slope, error)
+        # A weight at its limit stays there while the error would only fall beyond it.
+        held = ((w[:, :free] <= 0) & (gradient > 0)) | ((w[:, :free] >= 1) & (gradient < 0))
+        moving = np.where(held[:, :, None], 0.0, slope)
+        gram = moving @ np.swapaxes(moving, 1, 2)
+        size = np.einsum("sii->si", gram)
+        gram = gram + (damping[:, None] * size + 1e-12 * (1 + size))[:, :, None] * np.eye(free)
+        move = np.linalg.solve(gram, -np.where(held, 0.0, gradient)[..., None])[..., 0]
+        trial = w.copy()
+        trial[:, :free] = np.clip(w[:, :free] + move, 0.0, 1.0)
+    return sse, w, state
+
+
 def fit_many(ys, seasonal: bool = True):
     """Best fits of S equal-length series at once.
 
@@ -81,31 +150,12 @@ def fit_many(ys, seasonal: bool = True):
     ``n > 2``. Returns (sse (S,), weights (S, 3), initial state (S, 2 + PERIOD)).
     """
     ys = np.asarray(ys, dtype=float)
-    s_count, n = ys.shape
-    n_state = 2 + PERIOD if seasonal else 2
-    w = _grid(seasonal)
-    c = w.shape[0]
-    # Run 0 is the data with a zero initial state; runs 1.. are unit initial
-    # states with zero data, the linear response of the forecasts to x0. The
-    # responses do not depend on the data, so they are computed once.
-    unit_y = np.zeros((c, n_state, n))
-    unit_x0 = np.zeros((c, n_state, 2 + PERIOD))
-    for i in range(n_state):
-        unit_x0[:, i, i] = 1.0
-    response, _, _, _ = _filter(unit_y, unit_x0, w, seasonal)
-    data_y = np.broadcast_to(ys[:, None, None, :], (s_count, c, 1, n))
-    data_fit, _, _, _ = _filter(data_y, np.zeros((s_count, c, 1, 2 + PERIOD)), w, seasonal)
-    base = ys[:, None, :] - data_fit[:, :, 0, :]                   # (S, C, n)
-    design = np.broadcast_to(np.transpose(response, (0, 2, 1))[None],
-                             (s_count, c, n, n_state))            # (S, C, n, n_state)
-    coef = _least_squares(design, base)
-    resid = base - np.einsum("scij,scj->sci", design, coef)
-    sse = np.einsum("sci,sci->sc", resid, resid)
-    best = np.argmin(np.round(sse, 9), axis=1)
-    rows = np.arange(s_count)
-    init = np.zeros((s_count, 2 + PERIOD))
-    init[:, :n_state] = coef[rows, best]
-    return sse[rows, best], w[best], init
+    errors = np.matmul(_grid_errors(ys.shape[1], seasonal)[None], ys[:, None, :, None])[..., 0]
+    start = np.argmin(np.round(np.einsum("scn,scn->sc", errors, errors), 9), axis=1)
+    sse, weights, state = _refine(ys, _grid(seasonal)[start], seasonal)
+    init = np.zeros((len(ys), 2 + PERIOD))
+    init[:, : state.shape[1]] = state
+    return sse, weights, init
 
 
 def forecast_many(ys, horizon: int, seasonal: bool = True):

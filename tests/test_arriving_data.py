@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 import shutil
 
 import pytest
@@ -18,16 +20,16 @@ from rxtide.streaming.claims_stream import claims_stream_staging
 
 @pytest.fixture
 def landing(tmp_path):
-    """A private copy of the smallest tables."""
-    return shutil.copytree(data_dir("sf0.001"), tmp_path / "tables", copy_function=shutil.copyfile)
+    """A private copy of the smallest tables, but for the claims."""
+    for file in glob.glob(data_dir("sf0.001") + "/*.parquet"):
+        if not file.endswith("/drug_claims.parquet"):
+            shutil.copyfile(file, tmp_path / os.path.basename(file))
+    return tmp_path
 
 
 def land(claims, folder, name="drug_claims"):
-    """Write claims as a folder of files in place of the table's single file."""
-    file = folder / f"{name}.parquet"
-    if file.is_file():
-        file.rename(folder / "earlier")
-    claims.write.mode("append").parquet(str(file))
+    """Add claims to a table that is a folder of files."""
+    claims.write.mode("append").parquet(str(folder / f"{name}.parquet"))
 
 
 def test_later_queries_see_more_claims(spark, landing):

@@ -176,11 +176,11 @@ def test_entry_scenario_rejects_out_of_range(spark):
         fc.entry_scenario(bad).collect()
 
 
-def _brute_force_one_step(y, seasonal=True):
-    """Brute-force one-step forecast: every grid triple, least squares by lstsq, plain loops."""
+def _brute_force_one_step(y, triples, seasonal=True):
+    """Brute-force one-step forecast: every weight triple, least squares by lstsq, plain loops."""
     n_state = 2 + hw.PERIOD if seasonal else 2
     best = None
-    for a, b, g in hw._grid(seasonal):
+    for a, b, g in triples:
         def run(x0, data):
             level, trend, season = x0[0], x0[1], list(x0[2:]) if seasonal else [0.0] * 4
             fitted = []
@@ -217,10 +217,11 @@ def test_batched_holt_winters_matches_brute_force():
         t = np.arange(n)
         series.append(np.log1p(800 + 25 * t + 120 * np.sin(t * np.pi / 2) + rng.normal(0, 30, n)))
     for y in series:
-        sse, expected = _brute_force_one_step(y)
-        got_sse, _, _ = hw.fit(y)
+        got_sse, weights, _ = hw.fit(y)
+        sse, expected = _brute_force_one_step(y, [weights])
         assert got_sse == pytest.approx(sse, rel=1e-6, abs=1e-9)
         assert hw.forecast(y, 1)[0][0] == pytest.approx(expected, rel=1e-6)
+        assert got_sse <= _brute_force_one_step(y, hw._grid(True)[::7])[0] * (1 + 1e-9)
     # Several equal-length series fitted together give each one's own forecast.
     same = np.stack([series[0], series[1]])
     points, _ = hw.forecast_many(same, 1)
@@ -228,6 +229,19 @@ def test_batched_holt_winters_matches_brute_force():
         assert points[k, 0] == pytest.approx(hw.forecast(same[k], 1)[0][0], rel=1e-9)
 
 
+def test_smoothing_weights_are_recovered():
+    """A long made-up series that follows the recurrences with known weights and small shocks."""
+    rng = np.random.default_rng(5)
+    (a, b, g), level, trend, season, y = (0.5, 0.6, 0.2), 100.0, 1.0, [3.0, -2.0, 1.0, -2.0], []
+    for t in range(400):
+        old = season[t % 4]
+        y.append(level + trend + old + rng.normal(0, 1))
+        new = a * (y[-1] - old) + (1 - a) * (level + trend)
+        season[t % 4] = g * (y[-1] - level - trend) + (1 - g) * old
+        level, trend = new, b * (new - level) + (1 - b) * trend
+    assert hw.fit(y)[1] == pytest.approx((a, b, g), abs=0.12)
+
+
 def test_global_trees_beat_a_constant_on_held_out_quarters(spark):
     from rxtide.operators import trees
 
