@@ -146,17 +146,21 @@ def candidate_molecules(candidates: DataFrame) -> DataFrame:
     return candidates.select(canonical_ingredient("ingredient").alias("ingredient")).distinct()
 
 
-def generic_share(staged: DataFrame, enriched: DataFrame, candidates: DataFrame,
+def generic_share(staged: DataFrame, enriched: DataFrame, candidates: DataFrame | None,
                   by=()) -> DataFrame:
     """Per candidate molecule and quarter: rx, amount, generic and brand rx, generic share.
 
+    Without ``candidates`` every molecule counts.
+
     Claims are summed per product key and quarter first, and the crosswalk is cut
     to candidate molecules, so the join sees few rows however large a product is; 'other' rows still count in rx.
     ``by`` adds claims columns to the grouping (``("state",)`` gives per-state shares).
     """
     by = list(by)
-    xw = (enriched.join(candidate_molecules(candidates), "ingredient", "left_semi")
-          .select("ndc9", "ingredient", "brand_generic"))
+    known = enriched.where(F.col("ingredient").isNotNull())
+    if candidates is not None:
+        known = known.join(candidate_molecules(candidates), "ingredient", "left_semi")
+    xw = known.select("ndc9", "ingredient", "brand_generic")
     claims = (visible(staged).where(F.col("quarter").isNotNull())
               .groupBy(*by, claim_key("ndc").alias("ndc9"), "year", "quarter")
               .agg(F.sum(RX).alias(RX), F.sum(AMT).alias(AMT)))
@@ -307,6 +311,36 @@ def entry_competition_curve(panel: DataFrame, labelers: DataFrame) -> DataFrame:
     )
 
 
+def pooled_competition_slope(panel: DataFrame, staged: DataFrame, enriched: DataFrame) -> DataFrame:
+    """One slope of the price index per generic labeler over all launched molecules' quarters since entry.
+
+    Every molecule keeps its own price level: index and labeler count are measured from the
+    molecule's means, which is the least-squares fit with molecule fixed effects. All labelers with
+    visible claims of a generic product in the quarter count, none as 0. The slope is NULL
+    when labelers vary within no molecule.
+    """
+    # A product key begins with its labeler, so distinct keys and quarters suffice.
+    sold = (visible(staged).where(F.col("quarter").isNotNull())
+            .select(claim_key("ndc").alias("ndc9"), quarter_index().alias("quarter_idx")).distinct())
+    generics = enriched.where(F.col("brand_generic") == "generic").select("ndc9", "ingredient")
+    labelers = (sold.join(generics, "ndc9").groupBy("ingredient", "quarter_idx")
+                .agg(F.count_distinct(F.substring("ndc9", 1, 5)).alias("labelers")))
+    return fixed_effects_slope(
+        panel.where((F.col("t") >= 0) & F.col("price_index").isNotNull()).select("ingredient", "quarter_idx", "price_index")
+        .join(labelers, ["ingredient", "quarter_idx"], "left")
+        .select("ingredient", "price_index", F.coalesce("labelers", F.lit(0)).alias("labelers")))
+
+
+def fixed_effects_slope(points: DataFrame) -> DataFrame:
+    """The slope of ``price_index`` on ``labelers`` with a free level per ingredient, from sums per ingredient."""
+    x = F.col("labelers").cast("double")
+    varies = F.min(x) != F.max(x)
+    per = points.groupBy("ingredient").agg(
+        F.count(F.lit(1)).alias("n"), F.when(varies, F.covar_pop("price_index", x)).alias("xy"), F.when(varies, F.var_pop(x)).alias("xx"))
+    return per.agg(F.try_divide(F.sum(F.col("xy") * F.col("n")), F.sum(F.col("xx") * F.col("n"))).alias("slope"),
+                   F.coalesce(F.sum("n"), F.lit(0)).alias("n_points"), F.count(F.lit(1)).alias("n_molecules"))
+
+
 def state_entry_panel(state_shares: DataFrame, entries: DataFrame,
                       min_pre_rx: float = 1000) -> DataFrame:
     """Per state, the price index around each launched molecule's observed entry.

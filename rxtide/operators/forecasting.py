@@ -10,9 +10,11 @@ all series. Scores are plain aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -254,6 +256,60 @@ def predict_ets(panel: DataFrame, min_train: int = 10,
     return arrays.mapInPandas(per_batch, schema=ETS_SCHEMA)
 
 
+# ---------------------------------------------- backtests beyond one test year
+
+def year_backtest(series: DataFrame, years: list[int]) -> DataFrame:
+    """One-step forecasts of three models for every observed quarter of the given years.
+
+    ``series`` is a complete spine (see :func:`rxtide.operators.features.complete_series`).
+    Each quarter is forecast from earlier quarters only, and a series' scale uses the
+    quarters before the test year. Columns: model, test_year, state, ingredient,
+    quarter_idx, prescriptions, y_pred and mase_scale, the last two NULL where there is none.
+    """
+    before = Window.partitionBy(*SERIES).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    change = F.abs(F.col("prescriptions") - F.lag("prescriptions", 4).over(series_window()))
+    panel = series.withColumn("y", F.log1p(F.col("prescriptions").cast("double"))).withColumn(
+        "fold", F.when(F.col("year").isin(years), F.col("quarter_idx")).otherwise(-1))
+    scales = (panel.withColumn("_d", change).withColumn("mase_scale", F.avg("_d").over(before))
+              .where("fold >= 0").select(*SERIES, "quarter_idx", F.col("year").alias("test_year"), "mase_scale"))
+    models = {"naive": predict_naive, "seasonal_naive": predict_seasonal_naive, "ets": predict_ets}
+    stacked = reduce(DataFrame.unionByName, [
+        fn(panel).where(F.col("prescriptions").isNotNull()).select(F.lit(name).alias("model"), *SERIES, "quarter_idx", "prescriptions", "y_pred")
+        for name, fn in models.items()])
+    return stacked.join(scales, [*SERIES, "quarter_idx"]).select(
+        "model", "test_year", *SERIES, "quarter_idx", "prescriptions", "y_pred", "mase_scale")
+
+
+def scores_by_test_year(predictions: DataFrame) -> DataFrame:
+    """Per test year: observed counts and the mean scaled error of every model (3 dp)."""
+    ase = F.abs(F.col("prescriptions") - F.col("y_pred")) / F.nullif(F.col("mase_scale"), F.lit(0.0))
+
+    def mase(model: str) -> Column:
+        return F.round(F.avg(F.when(F.col("model") == model, ase)), 3).alias(f"{model}_mase")
+
+    return predictions.groupBy("test_year").agg(
+        F.count_if(F.col("model") == "naive").alias("n_actuals"), mase("naive"), mase("seasonal_naive"), mase("ets"))
+
+
+def fill_suppressed(panel: DataFrame, count: int) -> DataFrame:
+    """The panel as if every suppressed claims row had held ``count`` prescriptions."""
+    hidden = F.coalesce("n_suppressed_rows", F.lit(0))
+    filled = F.when(hidden > 0, F.coalesce("prescriptions", F.lit(0)) + hidden * count).otherwise(F.col("prescriptions"))
+    return panel.withColumn("prescriptions", filled).withColumn("y", F.log1p(F.col("prescriptions").cast("double")))
+
+
+def suppression_sensitivity(panel: DataFrame, lowest: int = 1, highest: int = 10) -> DataFrame:
+    """Total demand and backtest scores with suppressed rows left out, at their lowest and at their highest count."""
+    rows = []
+    for name, count in (("none", 0), ("low", lowest), ("high", highest)):
+        filled = fill_suppressed(panel, count) if count else panel
+        scores = score_models(backtest(filled, {"naive": predict_naive, "seasonal_naive": predict_seasonal_naive, "ets": predict_ets}))
+        wide = scores.agg(*[F.max(F.when(F.col("model") == m, F.col("mase"))).alias(f"{m}_mase") for m in ("naive", "seasonal_naive", "ets")])
+        # Both sides are single rows.
+        rows.append(filled.agg(F.lit(name).alias("fill"), F.sum("prescriptions").alias("total_rx")).join(wide))
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ----------------------------------------------------- interval forecasts
 
 INTERVAL_SCHEMA = T.StructType([
@@ -374,3 +430,32 @@ def entry_scenario(assumptions: DataFrame, curve=DEFAULT_ENTRY_CURVE, min_quarte
                      F.col("_p.price_index").alias("price_index"))
     return out.select(*SERIES, "entry_quarter", "t", "quarter_idx", year_of_index().alias("year"),
                       quarter_of_index().alias("quarter"), "price_index")
+
+
+def generic_entry_savings(shares: DataFrame, history: DataFrame, forecasts: DataFrame, trajectory: DataFrame,
+                          entry_quarter: int = 24, steps: int = 8, threshold: float = 0.10, min_obs: int = 12,
+                          curve=DEFAULT_ENTRY_CURVE) -> DataFrame:
+    """Spending saved per series if generics entered now for molecules still without them.
+
+    ``shares`` is the generic share of every molecule and quarter, ``history`` the counts and
+    amounts per series, ``forecasts`` their point forecasts, and ``trajectory`` the entry
+    event panel, whose median price index at each step replaces the default ``curve``. The four
+    quarters before entry tell which molecules are still brand-only and at what price.
+    """
+    base = F.col("quarter_idx").between(entry_quarter - 4, entry_quarter - 1)
+    closed = (shares.where(base).groupBy("ingredient").agg(F.sum("rx").alias("rx"), F.sum("rx_generic").alias("g"), F.sum("rx_brand").alias("b"))
+              .where((F.col("b") > 0) & (F.try_divide(F.col("g"), F.col("rx")) < threshold)).select("ingredient"))
+    sold = F.sum(F.when(base, F.col("prescriptions")))
+    series = (history.groupBy(*SERIES).agg(F.count("prescriptions").alias("_n"), sold.alias("_rx"), F.sum(F.when(base, F.col("amount_reimbursed"))).alias("_amt"))
+              .where((F.col("_n") >= min_obs) & (F.col("_rx") > 0))
+              .select(*SERIES, (F.col("_amt") / F.nullif(F.col("_rx"), F.lit(0))).alias("base_price")))
+    medians = trajectory.where(F.col("t").between(0, steps - 1)).groupBy("t").agg(F.median("price_index").alias("_median"))
+    default = history.sparkSession.createDataFrame([(t, float(curve[t])) for t in range(steps)], "t int, _default double")
+    # At most ``steps`` rows.
+    index = F.broadcast(default.join(medians, "t", "left").select("t", F.coalesce("_median", "_default").alias("price_index")))
+    rows = (series.join(closed, "ingredient", "left_semi").withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+            .withColumn("quarter_idx", (F.col("t") + entry_quarter).cast("int")).join(index, "t")
+            .join(forecasts.select(*SERIES, "quarter_idx", "forecast_rx"), [*SERIES, "quarter_idx"], "left"))
+    without = F.col("forecast_rx") * F.col("base_price")
+    return rows.select(*SERIES, "t", "quarter_idx", "price_index", "base_price", "forecast_rx", without.alias("spend_without_entry"),
+                       (without * F.col("price_index")).alias("spend_with_entry"), (without - without * F.col("price_index")).alias("saving"))

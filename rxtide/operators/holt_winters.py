@@ -10,7 +10,9 @@ distributes the series, this fits those of one batch together. Recurrences:
 
 For fixed smoothing weights (a, b, g) the one-step errors are linear in the initial
 state (level, trend and four seasonal terms), so least squares gives that state.
-The weights, each from 0 to 1, minimise the sum of squared one-step errors: a grid
+The weights minimise the sum of squared one-step errors within the usual limits
+0 <= b <= a <= 1 and 0 <= g <= 1 - a; beyond them short series are fitted closely but
+forecast badly. The search runs over a, b / a and g / (1 - a), each from 0 to 1: a grid
 finds a start for every series, and Levenberg-Marquardt steps, taken for all series at
 once, go on from there. A step is kept only if it lowers the error, so the result is
 never worse than the grid's best.
@@ -25,15 +27,22 @@ import numpy as np
 
 PERIOD = 4
 ALPHAS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99)
-BETAS = (0.0, 0.01, 0.05, 0.1, 0.2, 0.3, 0.6, 0.9)
-GAMMAS = (0.0, 0.01, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8)
+BETA_SHARES = (0.0, 0.02, 0.1, 0.25, 0.5, 0.75, 1.0)
+GAMMA_SHARES = (0.0, 0.02, 0.1, 0.25, 0.5, 0.75, 1.0)
 STEPS = 20
 NUDGE = 1e-6
 
 
 def _grid(seasonal: bool) -> np.ndarray:
-    gammas = GAMMAS if seasonal else (0.0,)
-    return np.array(list(itertools.product(ALPHAS, BETAS, gammas)), dtype=float)
+    """Starting points (a, b / a, g / (1 - a))."""
+    shares = GAMMA_SHARES if seasonal else (0.0,)
+    return np.array(list(itertools.product(ALPHAS, BETA_SHARES, shares)), dtype=float)
+
+
+def smoothing_weights(points: np.ndarray) -> np.ndarray:
+    """The weights (a, b, g) of search points (a, b / a, g / (1 - a))."""
+    a = points[..., 0]
+    return np.stack([a, a * points[..., 1], (1 - a) * points[..., 2]], axis=-1)
 
 
 def _filter(y: np.ndarray, x0: np.ndarray, w: np.ndarray, seasonal: bool):
@@ -86,11 +95,11 @@ def _least_squares(design: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=64)
 def _grid_errors(n: int, seasonal: bool) -> np.ndarray:
-    """Per grid triple, the matrix (n, n) that turns a series into its one-step errors.
+    """Per starting point, the matrix (n, n) that turns a series into its one-step errors.
 
     Errors are linear in the series, so these matrices serve every series of length n.
     """
-    w = _grid(seasonal)
+    w = smoothing_weights(_grid(seasonal))
     unit = np.broadcast_to(np.eye(n), (len(w), n, n))
     direct = np.eye(n) - np.swapaxes(_filter(unit, np.zeros((len(w), n, 2 + PERIOD)), w, seasonal)[0], -1, -2)
     left, size, _ = np.linalg.svd(_responses(n, w, seasonal), full_matrices=False)
@@ -108,7 +117,7 @@ def _errors(ys: np.ndarray, w: np.ndarray, seasonal: bool) -> tuple[np.ndarray,
 
 
 def _refine(ys: np.ndarray, w: np.ndarray, seasonal: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower every series' squared error from its weights ``w`` (S, 3) on."""
+    """Lower every series' squared error from its search point ``w`` (S, 3) on."""
     free = 3 if seasonal else 2
     trial, damping = w.copy(), np.full(len(w), 1e-3)
     sse = np.full(len(w), np.inf)
@@ -118,7 +127,7 @@ def _refine(ys: np.ndarray, w: np.ndarray, seasonal: bool) -> tuple[np.ndarray,
         points = np.repeat(trial[:, None, :], 1 + free, axis=1)
         for i in range(free):
             points[:, 1 + i, i] += side[:, i]
-        errors, coef = _errors(ys, points, seasonal)
+        errors, coef = _errors(ys, smoothing_weights(points), seasonal)
         found = np.einsum("sn,sn->s", errors[:, 0], errors[:, 0])
         jacobian = (errors[:, 1:] - errors[:, :1]) / side[:, :free, None]
         better = found < sse
@@ -131,7 +140,7 @@ def _refine(ys: np.ndarray, w: np.ndarray, seasonal: bool) -> tuple[np.ndarray,
         if not np.any(gained > 1e-10 * sse) and np.all(damping > 1e3):
             break
         gradient = np.einsum("sin,sn->si", slope, error)
-        # A weight at its limit stays there while the error would only fall beyond it.
+        # What is at its limit stays there while the error would only fall beyond it.
         held = ((w[:, :free] <= 0) & (gradient > 0)) | ((w[:, :free] >= 1) & (gradient < 0))
         moving = np.where(held[:, :, None], 0.0, slope)
         gram = moving @ np.swapaxes(moving, 1, 2)
@@ -155,7 +164,7 @@ def fit_many(ys, seasonal: bool = True):
     sse, weights, state = _refine(ys, _grid(seasonal)[start], seasonal)
     init = np.zeros((len(ys), 2 + PERIOD))
     init[:, : state.shape[1]] = state
-    return sse, weights, init
+    return sse, smoothing_weights(weights), init
 
 
 def forecast_many(ys, horizon: int, seasonal: bool = True):

@@ -8,12 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxtide.functions.calendar import EPOCH_YEAR
+from rxtide.operators import events as ev
+from rxtide.operators import features as ft
 from rxtide.operators import forecasting as fc
 from rxtide.operators import trees
 from rxtide.operators import warehouse as wh
 from rxtide.operators.features import SERIES
 from rxtide.plans.sql_chain import chain_sql
-from rxtide.plans.workspace import workspace
+from rxtide.plans.workspace import Workspace, workspace
 
 
 def naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,6 +88,45 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.score_models(spark.read.parquet(path))
 
 
+def backtest_by_test_year(spark: SparkSession, source_dir: str, first_year: int = 2021) -> DataFrame:
+    """Scores of the naive models and Holt-Winters in every landed year from ``first_year`` on.
+
+    The test years follow the table of claim datasets, so a new year is tested once it
+    lands. Predictions and scores are written to the work folder.
+    """
+    ws = workspace(spark, source_dir)
+    listed = ws.input("claim_datasets").select(F.col("year").cast("int").alias("year")).where(F.col("year") >= first_year).distinct()
+    years = sorted(r["year"] for r in listed.collect())  # one row per claims year
+    dim, fact = ws.warehouse()
+    n_quarters = 4 * (max([first_year, *years]) - EPOCH_YEAR + 1)
+    series = ft.complete_series(ft.top_n_panel(fact, dim), n_quarters)
+    predictions = _written(ws, "test_year_predictions", fc.year_backtest(series, years))
+    return _written(ws, "test_year_scores", fc.scores_by_test_year(predictions))
+
+
+def suppression_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total demand and backtest scores for the lowest and highest counts that suppression can hide."""
+    return fc.suppression_sensitivity(workspace(spark, source_dir).panel())
+
+
+def generic_entry_savings(spark: SparkSession, source_dir: str, entry_quarter: int = 24, steps: int = 8,
+                          min_pre_rx: float = 10000) -> DataFrame:
+    """Spending saved per series and quarter if generics entered brand-only molecules in ``entry_quarter``."""
+    ws = workspace(spark, source_dir)
+    dim, fact = ws.warehouse()
+    history = wh.fact_with_ingredient(fact, dim)
+    # A series must have sold in the year before entry, so its forecasts start there at the earliest.
+    forecasts = fc.forecast_with_intervals(history, horizon=steps + 3)
+    shares = ev.generic_share(ws.staged(), ws.enriched(), None)
+    return fc.generic_entry_savings(shares, history, forecasts, ws.entry_panel(min_pre_rx), entry_quarter, steps)
+
+
+def _written(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
+    path = ws.path(name)
+    df.write.mode("overwrite").parquet(path)
+    return ws.spark.read.parquet(path)
+
+
 def _tree_scores(panel: DataFrame, configs,
                  parallel_configs: int = 2) -> tuple[DataFrame, DataFrame]:
     """Stacked, scaled predictions of several tree configurations.

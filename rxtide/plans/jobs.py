@@ -8,6 +8,8 @@ than replaying the whole pipeline, and survive lost executors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,11 +18,11 @@ from rxtide.operators.identity import (
     assert_unique_keys, build_crosswalk, resolve_codes, resolve_ingredients,
 )
 from rxtide.operators.staging import (
-    QUARANTINE_COLUMNS, STAGED_COLUMNS, STAGED_FLAG, stage_typed, staging_report,
+    QUARANTINE_COLUMNS, STAGED_COLUMNS, STAGED_FLAG, assert_partitions_pass, stage_typed, staging_report,
 )
 from rxtide.operators.warehouse import dim_drug, fact_utilization, warehouse_checks
 from rxtide.sources.schemas import CONCEPTS, HISTORY, STAGED_CLAIMS
-from rxtide.sources.sinks import append_rows, mark_complete, path_exists, read_or_empty
+from rxtide.sources.sinks import append_rows, folder_names, mark_complete, materialize, path_exists, read_or_empty
 
 ZONE_COLUMN = "_zone"
 STAGING_ZONE = T.StructType(
@@ -106,7 +108,7 @@ def refresh_concepts(crosswalk: DataFrame, parsed: DataFrame, concept_path: str)
 
 def write_crosswalk(directory: DataFrame, history: DataFrame, path: str) -> DataFrame:
     """Build, key-check and write the crosswalk; on a repeated key nothing is written."""
-    built = build_crosswalk(directory, history)
+    built = materialize(build_crosswalk(directory, history), f"{path}-draft-{uuid.uuid4().hex[:8]}")
     assert_unique_keys(built, "ndc9")
     built.write.mode("overwrite").parquet(path)
     return directory.sparkSession.read.parquet(path)
@@ -138,6 +140,35 @@ def build_warehouse(staged: DataFrame, enriched: DataFrame, root: str,
     return dim, fact, checks
 
 
+def release_fact(fact: DataFrame, report: DataFrame, root: str, on_failure: str = "hold") -> DataFrame:
+    """Publish the fact of the claims partitions that passed validation; the whole release.
+
+    ``report`` is the validation report. With ``on_failure="stop"`` any failed partition, or
+    none expected, fails the run before anything is published. With ``"hold"`` a failed or
+    unreported partition (year and state) keeps its rows of the last release, none at first.
+
+    Every release is a new folder under ``root`` and counts once Spark has marked it
+    complete, so readers see a release whole or not at all. Beside each lies the report,
+    whose failed rows name the problems that hold a partition back.
+    """
+    if on_failure not in ("hold", "stop"):
+        raise ValueError(f"on_failure must be 'hold' or 'stop', not {on_failure!r}")
+    spark = fact.sparkSession
+    done = [int(n) for n in folder_names(spark, f"{root}/facts") if table_ready(spark, f"{root}/facts/{n}")]
+    version = max(map(int, folder_names(spark, f"{root}/reports")), default=0) + 1
+    report.write.parquet(f"{root}/reports/{version}")
+    report = spark.read.parquet(f"{root}/reports/{version}")
+    if on_failure == "stop":
+        assert_partitions_pass(report)
+    passed = report.where("passed").select("year", "state")
+    release = fact.join(passed, ["year", "state"], "left_semi").select(*fact.columns)
+    if done:
+        last = spark.read.parquet(f"{root}/facts/{max(done)}")
+        release = release.unionByName(last.join(passed, ["year", "state"], "left_anti"))
+    release.write.parquet(f"{root}/facts/{version}")
+    return spark.read.parquet(f"{root}/facts/{version}")
+
+
 def table_ready(spark: SparkSession, path: str) -> bool:
     """A written table is complete once its commit marker exists."""
     return path_exists(spark, f"{path}/_SUCCESS")

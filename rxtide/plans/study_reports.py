@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtide.operators import events as ev
 from rxtide.operators import features as ft
 from rxtide.operators import warehouse as wh
+from rxtide.plans import jobs
+from rxtide.plans.claims_reports import partition_validation
 from rxtide.plans.sql_chain import PANEL_COLUMNS, chain_sql
 from rxtide.plans.workspace import workspace
+from rxtide.session import fresh_dir
 
 # ---------------------------------------------------------------- warehouse
 
@@ -18,6 +21,17 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return workspace(spark, source_dir).fact()
 
 
+def gated_warehouse_release(spark: SparkSession, source_dir: str, root: str | None = None,
+                            on_failure: str = "hold", max_pct: float = 5.0) -> DataFrame:
+    """Publish the fact rows of the claims partitions that pass validation; the whole release.
+
+    ``root`` is the folder of all releases; without it a new one is used, so held
+    partitions have no earlier rows. See :func:`rxtide.plans.jobs.release_fact`.
+    """
+    report = partition_validation(spark, source_dir, max_pct)
+    return jobs.release_fact(workspace(spark, source_dir).fact(), report, root or fresh_dir(spark, "releases"), on_failure)
+
+
 def drug_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """One keyed row per molecule."""
     return workspace(spark, source_dir).dim()

@@ -23,23 +23,34 @@ from rxtide.session import work_root
 from rxtide.sources.approvals import load_approvals
 from rxtide.sources.directory import flatten_directory
 from rxtide.sources.replies import parse_code_status, parse_related_ingredients
-from rxtide.sources.tables import input_state, read_claims, read_input
+from rxtide.sources.tables import input_states, read_claims, read_input
 
 _LOCK = threading.Lock()
-_WORKSPACES: dict[tuple[str, str, str], "Workspace"] = {}
+_WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
+
+_CROSSWALK = ("drug_claims", "ndc_listings", "ndc_status_replies")
+_WAREHOUSE = (*_CROSSWALK, "ingredient_replies")
+_EVENTS = (*_WAREHOUSE, "drug_approvals")
+#: The landed tables that each derived table is made from; those not named here depend on all.
+MADE_FROM = {
+    "staging": ("drug_claims",), "directory": ("ndc_listings",), "approvals": ("drug_approvals",),
+    "code_history": _CROSSWALK, "crosswalk": _CROSSWALK, "concepts": _WAREHOUSE, "crosswalk_enriched": _WAREHOUSE,
+    "warehouse": _WAREHOUSE, "generic_share": _EVENTS, "entry_fits": _EVENTS, "modeling_panel": _EVENTS,
+}
 
 
 def workspace(spark: SparkSession, source_dir: str) -> "Workspace":
-    """The workspace of ``source_dir`` as it is now, in this session's work folder.
+    """The workspace of ``source_dir`` in this session's work folder.
 
-    When input files are added or change, the next call starts a new workspace.
+    Every call looks for landed files. When a table's files change, what is derived
+    from that table is built anew on its next use; the rest stays.
     """
-    key = (work_root(spark), source_dir, input_state(spark, source_dir))
+    key = (work_root(spark), source_dir)
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None or ws.spark is not spark:
-            ws = Workspace(spark, source_dir)
-            _WORKSPACES[key] = ws
+            ws = _WORKSPACES[key] = Workspace(spark, source_dir)
+        ws.states = input_states(spark, source_dir)
         return ws
 
 
@@ -51,11 +62,17 @@ class Workspace:
         self.source = source_dir
         tag = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
         self.root = f"{work_root(spark)}/pipeline-{tag}-{uuid.uuid4().hex[:8]}"
+        # Lookups are never repeated, so their history outlives sessions and changes of the inputs.
+        self.lookups = f"{work_root(spark)}/lookups-{tag}"
+        self.states: dict[str, str] = {}
+        self._looked_up: set[str] = set()
         self._lock = threading.RLock()
 
     # ------------------------------------------------------------ helpers
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Where a derived table lies while the files that it is made from stay as they are."""
+        states = [self.states.get(t, "") for t in MADE_FROM.get(name, sorted(self.states))]
+        return f"{self.root}/{name}-{hashlib.sha1(' '.join(states).encode('utf-8')).hexdigest()[:12]}"
 
     def _materialized(self, name: str, build) -> DataFrame:
         path = self.path(name)
@@ -106,11 +123,17 @@ class Workspace:
     def worklist(self) -> DataFrame:
         return idn.unmatched_worklist(self.staged(), self.directory())
 
-    def history(self) -> DataFrame:
-        path = self.path("code_history")
+    def _looked(self, name: str, refresh) -> str:
+        """The path of a stored lookup table, after adding what changed inputs ask for."""
+        stored, asked = f"{self.lookups}/{name}", self.path(name)
         with self._lock:
-            if not jobs.table_ready(self.spark, path):
-                return jobs.refresh_code_history(self.worklist(), self.code_status(), path)
+            if asked not in self._looked_up:
+                refresh(stored)
+                self._looked_up.add(asked)
+        return stored
+
+    def history(self) -> DataFrame:
+        path = self._looked("code_history", lambda p: jobs.refresh_code_history(self.worklist(), self.code_status(), p))
         return self.spark.read.schema(jobs.HISTORY).parquet(path)
 
     def crosswalk(self) -> DataFrame:
@@ -121,10 +144,7 @@ class Workspace:
         return self.spark.read.parquet(path)
 
     def concepts(self) -> DataFrame:
-        path = self.path("concepts")
-        with self._lock:
-            if not jobs.table_ready(self.spark, path):
-                return jobs.refresh_concepts(self.crosswalk(), self.related(), path)
+        path = self._looked("concepts", lambda p: jobs.refresh_concepts(self.crosswalk(), self.related(), p))
         return self.spark.read.schema(jobs.CONCEPTS).parquet(path)
 
     def enriched(self) -> DataFrame:

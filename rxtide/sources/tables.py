@@ -8,6 +8,7 @@ which also prunes unused nested fields at the scan.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +16,21 @@ from rxtide.session import table_path
 from rxtide.sources.schemas import INPUT_SCHEMAS
 
 
-def input_state(spark: SparkSession, root: str) -> str:
-    """A digest of the paths, sizes and times of all files below a folder of tables.
+def input_states(spark: SparkSession, root: str) -> dict[str, str]:
+    """For every table in a folder, a digest of the paths, sizes and times of its files.
 
-    It changes when data lands, so tables derived from older files aren't reused.
+    A table's digest changes when data lands in it, so what was derived from older files isn't reused.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(root)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
-    found = []
+    found: dict[str, list[str]] = {}
     while files.hasNext():
         f = files.next()
-        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+        full = f.getPath().toString()
+        table = re.search(r"/([^/]+)\.parquet(/|$)", full)
+        if table:
+            found.setdefault(table[1], []).append(f"{full} {f.getLen()} {f.getModificationTime()}")
+    return {name: hashlib.sha1("\n".join(sorted(rows)).encode("utf-8")).hexdigest() for name, rows in found.items()}
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -221,7 +221,7 @@ def test_batched_holt_winters_matches_brute_force():
         sse, expected = _brute_force_one_step(y, [weights])
         assert got_sse == pytest.approx(sse, rel=1e-6, abs=1e-9)
         assert hw.forecast(y, 1)[0][0] == pytest.approx(expected, rel=1e-6)
-        assert got_sse <= _brute_force_one_step(y, hw._grid(True)[::7])[0] * (1 + 1e-9)
+        assert got_sse <= _brute_force_one_step(y, hw.smoothing_weights(hw._grid(True))[::7])[0] * (1 + 1e-9)
     # Several equal-length series fitted together give each one's own forecast.
     same = np.stack([series[0], series[1]])
     points, _ = hw.forecast_many(same, 1)
@@ -232,7 +232,7 @@ def test_batched_holt_winters_matches_brute_force():
 def test_smoothing_weights_are_recovered():
     """A long made-up series that follows the recurrences with known weights and small shocks."""
     rng = np.random.default_rng(5)
-    (a, b, g), level, trend, season, y = (0.5, 0.6, 0.2), 100.0, 1.0, [3.0, -2.0, 1.0, -2.0], []
+    (a, b, g), level, trend, season, y = (0.7, 0.6, 0.2), 100.0, 1.0, [3.0, -2.0, 1.0, -2.0], []
     for t in range(400):
         old = season[t % 4]
         y.append(level + trend + old + rng.normal(0, 1))
