@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import dataclasses
 import math
 
 import numpy as np
@@ -257,13 +258,16 @@ def test_global_trees_beat_a_constant_on_held_out_quarters(spark):
     df = spark.createDataFrame(rows, "state string, ingredient string, quarter_idx int, year int, "
                                      "quarter int, prescriptions long")
     panel = ft.lag_features(df.withColumn("n_suppressed_rows", df["prescriptions"] * 0)).cache()
-    cfg = trees.TreeConfig("check", trees=8, depth=4, min_rows_per_leaf=1, step_size=0.5)
+    cfg = trees.TreeConfig("check", depth=3, min_rows_per_leaf=1, step_size=0.5, most_trees=16)
     pred = trees.predict_global_gbt(panel, cfg).collect()
     assert len(pred) == 12 * 3 * 4
     train_mean = float(np.mean([r[5] for r in rows if r[2] < 20]))
     tree_err = np.mean([abs(r["prescriptions"] - r["y_pred"]) for r in pred])
     const_err = np.mean([abs(r["prescriptions"] - train_mean) for r in pred])
     assert tree_err < 0.25 * const_err
+    # Validation stops in time: far more trees don't forecast better.
+    many = trees.predict_global_gbt(panel, dataclasses.replace(cfg, trees=32)).collect()
+    assert tree_err < 1.05 * np.mean([abs(r["prescriptions"] - r["y_pred"]) for r in many])
     # The same seed gives the same forecasts.
     again = {(r["state"], r["ingredient"], r["quarter_idx"]): r["y_pred"]
              for r in trees.predict_global_gbt(panel, cfg).collect()}
