@@ -1,19 +1,22 @@
 """Packing of tokenized documents into training sequences of fixed length.
 
-Documents wait in one queue per source. Deficit round-robin serves the queues:
-each turn grants a source its target share of a window of tokens, a document is
-served while the source has credit left, and what was served too much or too
-little carries over to the next windows. Documents are cut only where a window
-is full, so only the last window of a stretch has padding.
+Documents wait in one queue per source. Deficit round-robin fills every window:
+each source is granted its target share of the window's tokens and served for its
+credit. A document is cut when the credit is spent and goes on in the next window;
+fractions, and what a source got too much or too little, carry over. Only the last
+window of a stretch has padding.
 
 The stream is built in stretches of bounded length by independent tasks. A
 document belongs to the stretch in which its queue's tokens before it, divided by
-the source's share, fall. Each source enters a stretch with the credit that the
-stretches before have left it, which follows from the same numbers.
+the source's share, fall. Queues start at a place of their own and wrap around, so
+that the first documents of many small sources don't meet in one stretch. Each source
+enters a stretch with the credit that the stretches before have left it, which follows
+from the same numbers.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections import deque
 from collections.abc import Iterator
@@ -34,57 +37,33 @@ MOST_BROADCAST = 500_000
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-class WordEncoder:
-    """Token ids of whole texts, encoding each distinct word once.
+class TextEncoder:
+    """Token ids of whole texts by a byte-level BPE tokenizer that is stored as a tokenizers JSON file.
 
-    A byte-level tokenizer splits text before a space that stands between two
-    other characters, so a text's ids are those of its words, each with its
-    space, one after the other. Where white space stands beside white space
-    this does not hold, and the text is encoded as a whole.
+    The file's vocabulary lists tokens in the order of their merges, which is what
+    tiktoken needs to give the same ids, several times as fast.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.most_words = most_words
-        self.known: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]
-
-    def _encode_words(self, words: list[str], before: str) -> Iterator[bytes]:
-        """Encode words that follow ``before``, thousands at a time with newlines between them."""
-        for k in range(0, len(words), 2000):
-            ids = np.frombuffer(self._encode(["\n" + "\n".join(before + w for w in words[k : k + 2000])])[0], dtype=self.kind)
-            cuts = np.append(np.flatnonzero(ids == self.newline), len(ids))
-            first = 0 if not before else 1
-            yield from (ids[a + first : b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian numbers of type ``kind``."""
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        new = list(set().union(*split) - self.known.keys()) if split else []
-        # A word that ends in white space, or is nothing else, rules out encoding by words.
-        plain = [w for w in new if w and not w[-1].isspace() and not w[1:2].isspace() and (w[0] == "\n" or not w[0].isspace())]
-        self.known.update(dict.fromkeys(new))
-        lines = [w for w in plain if w[0] == "\n"]
-        spaced = [w for w in plain if w[0] != "\n"]
-        self.known.update(zip(spaced, self._encode_words(spaced, " "), strict=True))
-        self.known.update(zip(lines, self._encode_words([w[1:] for w in lines], ""), strict=True))
-        for text, words in zip(texts, split):
-            parts = [self.known[w] for w in words[1:]]
-            if text and not text[0].isspace() and None not in parts:
-                yield self._encode([words[0]])[0] + b"".join(parts)
-            else:
-                yield self._encode([text])[0]
+    # How byte-level tokenizers split a text before they merge bytes.
+    PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+        # Vocabularies write each byte as one printable character.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {bytes(byte[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.kind = "<u2" if self.encoding.n_vocab <= 1 << 16 else "<u4"
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian numbers of type ``kind``."""
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype(self.kind).tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
@@ -97,19 +76,19 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
     text_at, source_at = docs.columns.index("text"), docs.columns.index("source")
     names = [*docs.columns, "ids", "n", "part", "before"]
     names.remove("text")
-    # A worker loads a broadcast value once, so the tasks it runs one after the other share the known words.
+    # A worker loads a broadcast value once, so the tasks it runs one after the other share the vocabulary.
     kept = docs.sparkSession.sparkContext.broadcast([])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not kept.value:
-            kept.value.append(WordEncoder(tokenizer_path))
+            kept.value.append(TextEncoder(tokenizer_path))
         encoder = kept.value[0]
         end = np.array([end_id], dtype=encoder.kind).tobytes()
         part, queued = TaskContext.get().partitionId(), {}
         for whole in batches:
             for k in range(0, whole.num_rows, 256):
                 batch = whole.slice(k, 256)
-                ids = [x + end for x in encoder.encode([t or "" for t in batch.column(text_at).to_pylist()])]
+                ids = [encoder.encode(t or "") + end for t in batch.column(text_at).to_pylist()]
                 before = []
                 for source, own in zip(batch.column(source_at).to_pylist(), ids):
                     before.append(queued.get(source, 0))
@@ -125,27 +104,33 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
 
 
 def serve(queues: dict, shares: dict, credit: dict, length: int) -> Iterator[tuple]:
-    """Serve all queues by deficit round-robin; yields (item, start, size, sequence, offset).
+    """Fill windows from all queues by deficit round-robin; yields (item, start, size, sequence, offset).
 
-    Queues hold (item, size). Within a window a served item takes what room is
-    left and goes on in the next one.
+    Queues hold (item, size). Once every source has spent its credit, what is left of a
+    window goes to those that are owed most, on account.
     """
-    sequence = offset = 0
-    waiting = list(queues)
+    served = dict.fromkeys(queues, 0)
+    waiting, sequence = list(queues), 0
     while waiting:
+        offset = 0
         for source in waiting:
-            queue = queues[source]
             credit[source] += shares[source] * length
-            while queue and credit[source] > 0:
-                item, size = queue.popleft()
-                credit[source] -= size
-                start = 0
-                while start < size:
+        for on_account in (False, True):
+            for source in sorted(waiting, key=credit.get, reverse=True):
+                queue = queues[source]
+                while queue and offset < length and (on_account or credit[source] >= 1):
+                    item, size = queue[0]
+                    start = served[source]
                     taken = min(size - start, length - offset)
+                    if not on_account:
+                        taken = min(taken, int(credit[source]))
                     yield item, start, taken, sequence, offset
-                    start, offset = start + taken, offset + taken
-                    if offset == length:
-                        sequence, offset = sequence + 1, 0
+                    offset, credit[source] = offset + taken, credit[source] - taken
+                    served[source] = start + taken
+                    if served[source] == size:
+                        queue.popleft()
+                        served[source] = 0
+        sequence += 1
         waiting = [s for s in waiting if queues[s]]
 
 
@@ -179,7 +164,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, sha
     if n_parts <= MOST_BROADCAST:
         parts = F.broadcast(parts)
     placed = tokens.join(parts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
-    placed = (placed.withColumns({"share": share, "before": F.col("before") + F.col("earlier")})
+    # Where a queue starts depends on its source alone.
+    turn = F.floor(F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / float(1 << 20) * F.col("in_source"))
+    placed = (placed.withColumns({"share": share, "before": F.pmod(F.col("before") + F.col("earlier") + turn, F.col("in_source"))})
               .withColumn("stretch", F.floor(F.col("before") / F.col("share") / stretch))
               .select("doc_id", "source", "ids", "n", "share", "before", "stretch"))
 

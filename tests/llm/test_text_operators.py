@@ -5,11 +5,13 @@ from __future__ import annotations
 import collections
 import random
 import re
+from collections import deque
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rxtide.llm import language
 from rxtide.llm.chat import format_conversations, read_conversations, transcript_replies
@@ -18,7 +20,7 @@ from rxtide.llm.html_text import extract_main_text, main_text
 from rxtide.llm.language import predict_language, train_language_model
 from rxtide.llm.line_dedup import drop_shared_lines
 from rxtide.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from rxtide.llm.packing import WordEncoder, pack_documents
+from rxtide.llm.packing import TextEncoder, pack_documents, serve
 from rxtide.llm.quality import judge_quality
 from rxtide.llm.queries import tokenizer_path
 from rxtide.llm.sharding import communication_matrix, shuffle_into_shards
@@ -211,25 +213,43 @@ def test_near_duplicates_match_brute_force(spark, odd):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_words_encode_like_whole_texts():
-    tokenizer = WordEncoder(tokenizer_path())
-    texts = ["a b", "a  b", " a\n b", "a\n \nb", "", "x ", "\n\nx", "it's I'll  no", "a\tb \t c", "é ü\nß", "<|endoftext|> x", "a\n\n\nb c\r\nd"]
-    whole = [np.array(x.ids, dtype=tokenizer.kind).tobytes() for x in tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert list(tokenizer.encode(texts)) == whole
+def test_ids_equal_those_of_the_stored_tokenizer():
+    encoder, stored = TextEncoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    texts = ["a b", "a  b", " a\n b", "a\n \nb", "", "x ", "\n\nx", "it's I'll  no", "a\tb \t c", "é ü\nß", "<|endoftext|> x", "a\n\n\nb c\r\nd",
+             "I'LL 12345 \u00a0\u2003x \x85", "z" * 5000, " \n" * 3000, "\U0001f600\u0e01\u0e33 \u4e2d\u6587"]
+    for text in [*texts, prose(1, 3000)]:
+        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == stored.encode(text, add_special_tokens=False).ids
+
+
+def test_windows_hold_the_target_shares():
+    """Made-up queues: one long document, many short ones, and a source that runs out."""
+    shares = {"long": 0.5, "short": 0.375, "few": 0.125}
+    queues = {"long": deque([(0, 5000)]), "short": deque((i, 7) for i in range(1, 536)), "few": deque([(900, 640)])}
+    held, ends = collections.defaultdict(collections.Counter), collections.defaultdict(int)
+    for item, start, size, window, offset in serve(queues, shares, dict.fromkeys(shares, 0.0), 128):
+        assert start == ends["item", item] and offset == ends["window", window]
+        ends["item", item], ends["window", window] = start + size, offset + size
+        held[window]["long" if item == 0 else "few" if item == 900 else "short"] += size
+    assert all(held[w] == {"long": 64, "short": 48, "few": 16} for w in range(40))
+    assert all(held[w].total() == 128 for w in range(len(held) - 1)) and sum(h.total() for h in held.values()) == 5000 + 7 * 535 + 640
 
 
 def test_pieces_cover_every_token_once(spark, odd):
     docs = frame(spark, [(i, prose(i, 1 + i % 90), "en", "abc"[i % 7 % 3]) for i in range(10, 400)]).union(odd)
     rows = pack_documents(docs, tokenizer_path(), length=128, stretch=4096).collect()
-    sequences, pieces = collections.defaultdict(list), collections.defaultdict(int)
+    stored = Tokenizer.from_file(tokenizer_path())
+    sequences, pieces = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
         assert len(r["ids"]) == 4 * r["length"]
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
-        pieces[r["doc_id"]] += r["length"]
+        pieces[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist()))
     for own in sequences.values():
         own.sort()
         assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))] and sum(n for _, n in own) <= 128
-    assert all(pieces[r["doc_id"]] == r["doc_tokens"] * (2 if r["doc_id"] == 5 else 1) for r in rows)
+    for doc in docs.filter("doc_id is not null and doc_id != 5").collect():
+        ids = [i for _, part in sorted(pieces[doc["doc_id"]]) for i in part]
+        assert ids == [*stored.encode(doc["text"] or "", add_special_tokens=False).ids, 0]
+    assert sum(len(p) for _, p in pieces[5]) == 2 * next(r["doc_tokens"] for r in rows if r["doc_id"] == 5)
     assert pack_documents(docs.limit(0), tokenizer_path()).count() == 0
 
 
