@@ -113,8 +113,10 @@ def serve(queues: dict, shares: dict, credit: dict, length: int) -> Iterator[tup
     waiting, sequence = list(queues), 0
     while waiting:
         offset = 0
+        # Credits add up to one window, also when queues have ended or all began in debt.
+        grant = (length - sum(credit[s] for s in waiting)) / sum(shares[s] for s in waiting)
         for source in waiting:
-            credit[source] += shares[source] * length
+            credit[source] += shares[source] * grant
         for on_account in (False, True):
             for source in sorted(waiting, key=credit.get, reverse=True):
                 queue = queues[source]

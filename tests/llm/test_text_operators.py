@@ -221,16 +221,18 @@ def test_ids_equal_those_of_the_stored_tokenizer():
         assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == stored.encode(text, add_special_tokens=False).ids
 
 
-def test_windows_hold_the_target_shares():
+@pytest.mark.parametrize("debt", [0, 300])
+def test_windows_hold_the_target_shares(debt):
     """Made-up queues: one long document, many short ones, and a source that runs out."""
     shares = {"long": 0.5, "short": 0.375, "few": 0.125}
     queues = {"long": deque([(0, 5000)]), "short": deque((i, 7) for i in range(1, 536)), "few": deque([(900, 640)])}
     held, ends = collections.defaultdict(collections.Counter), collections.defaultdict(int)
-    for item, start, size, window, offset in serve(queues, shares, dict.fromkeys(shares, 0.0), 128):
+    for item, start, size, window, offset in serve(queues, shares, dict.fromkeys(shares, -float(debt)), 128):
         assert start == ends["item", item] and offset == ends["window", window]
         ends["item", item], ends["window", window] = start + size, offset + size
         held[window]["long" if item == 0 else "few" if item == 900 else "short"] += size
-    assert all(held[w] == {"long": 64, "short": 48, "few": 16} for w in range(40))
+    # A small share takes a few windows to work off an equal debt.
+    assert all(held[w] == {"long": 64, "short": 48, "few": 16} for w in range(debt // 20, 35))
     assert all(held[w].total() == 128 for w in range(len(held) - 1)) and sum(h.total() for h in held.values()) == 5000 + 7 * 535 + 640
 
 
