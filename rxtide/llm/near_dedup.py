@@ -9,11 +9,13 @@ Copies of one text share one entry in all of this. In every band's bucket, texts
 are first compared with the bucket's most central one alone, and verified links
 are joined into groups. Only texts of one bucket that are still in different groups
 are then compared with each other, so a bucket full of alike texts costs one
-comparison each, and no link between groups is lost.
+comparison each. A bound on their difference settles most of these comparisons
+without the texts and never rules out a link.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,13 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rxtide.llm.tables import hashed_counts, stage
-from rxtide.llm.textbytes import SpanHasher, chunks, shingles, words
+from rxtide.llm.textbytes import SpanHasher, chunks, parities, shingles, words
 from rxtide.session import ship_package
 
 WIDTH = 5
 BANDS, ROWS = 32, 8
 SAMPLES = BANDS * ROWS
 PLANES = 4
+PLANE_BITS = 1024
 COUNTERS = 1 << 18
 STEP = 0.1
 LEAST_IDF = 0.75
@@ -132,7 +135,15 @@ def _tie(spread: np.ndarray) -> np.ndarray:
     return spread >> np.uint64(16) & np.uint64(0xFFFFFFFF)
 
 
-def _levels(idf: np.ndarray, hashes: np.ndarray, count: np.ndarray) -> np.ndarray:
+def sketches(idf: np.ndarray, n: int, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Parities of every text's distinct shingles, one plane of bits for each level of their IDF weight."""
+    level = np.rint(idf[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]).astype(np.int64)
+    place = (hashes >> np.uint64(COUNTERS.bit_length() - 1)).astype(np.int64) & (PLANE_BITS - 1)
+    return parities(n, text, np.clip(-level, 0, PLANES - 1) * PLANE_BITS + place, PLANES * PLANE_BITS)
+
+
+def shingle_levels(idf: np.ndarray, hashes: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Log TF-IDF weight of every shingle, in whole steps."""
     return np.rint(idf[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)] + np.log(count) / STEP).astype(np.int16)
 
 
@@ -179,27 +190,28 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
         sampler = WeightedSampler()
         mixers = np.random.default_rng(12).integers(1, 1 << 63, ROWS, dtype=np.uint64) | np.uint64(1)
         for batch in batches:
-            bands, sketches = [None] * batch.num_rows, [None] * batch.num_rows
-            for first, _, text, hashes, count in text_shingles(batch.column(2)):
+            bands, bits, weights = ([None] * batch.num_rows for _ in range(3))
+            for first, n, text, hashes, count in text_shingles(batch.column(2)):
                 if not len(text):
                     continue
                 begins = np.flatnonzero(np.diff(text, prepend=-1))
-                found = sampler.sample(begins, hashes, _levels(idf.value, hashes, count))
+                levels = shingle_levels(idf.value, hashes, count)
+                found = sampler.sample(begins, hashes, levels)
                 band = (found.reshape(len(begins), BANDS, ROWS) * mixers).sum(axis=2, dtype=np.uint64).view(np.int64)
-                planes = np.stack([found >> np.uint32(p) & np.uint32(1) for p in range(PLANES)], axis=1).astype(bool)
-                sketch = np.packbits(planes, axis=2).reshape(len(begins), -1).view(np.int64)
-                for i, own, bits in zip(first + text[begins], band, sketch):
-                    bands[i], sketches[i] = own, bits
+                sketch = sketches(idf.value, n, text, hashes)[text[begins]]
+                weight = np.add.reduceat(np.exp(levels * STEP), begins)
+                for i, *own in zip(first + text[begins], band, sketch, weight):
+                    bands[i], bits[i], weights[i] = own
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "bands", "sketch"])
+                [batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64())),
+                 pa.array(weights, pa.float64())], names=["doc_id", "text_key", "bands", "sketch", "weight"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = stage(texts.select("doc_id", "text_key", "text").mapInArrow(
-        sign, f"doc_id {id_type}, text_key binary, bands array<long>, sketch array<long>"), "near-signatures")
+        sign, f"doc_id {id_type}, text_key binary, bands array<long>, sketch array<long>, weight double"), "near-signatures")
     one = F.min(F.struct(F.col("doc_id").isNull().alias("z"), "doc_id"))
     classes = stage(signed.groupBy("text_key").agg(one.alias("own"), F.first("bands").alias("bands"),
-                                                   F.first("sketch").alias("sketch")), "near-classes")
+                                                   F.first("sketch").alias("sketch"), F.first("weight").alias("weight")), "near-classes")
     entries = classes.select("text_key", F.posexplode("bands").alias("band", "hash"))
     shared = entries.groupBy("band", "hash").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = stage(entries.join(shared, ["band", "hash"]), "near-buckets")
@@ -214,11 +226,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     mixed = placed.groupBy("band", "hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     sizes = placed.join(mixed, ["band", "hash"], "left_semi").groupBy("band", "hash", "root").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band", "hash").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-    apart = stage(placed.join(largest, ["band", "hash"]).join(classes.select("text_key", "sketch"), "text_key"), "near-apart")
+    apart = stage(placed.join(largest, ["band", "hash"]).join(classes.select("text_key", "sketch", "weight"), "text_key"), "near-apart")
     few = apart.filter("root != largest").select("band", "hash", F.col("text_key").alias("a"), F.col("root").alias("root_a"),
-                                                 F.col("sketch").alias("sketch_a"))
+                                                 F.col("sketch").alias("sketch_a"), F.col("weight").alias("weight_a"))
     rest = (few.join(apart, ["band", "hash"])
-            .filter(F.expr("root_a != root and (root = largest or a < text_key)") & _may_link("sketch_a", "sketch", similarity))
+            .filter(F.expr("root_a != root and (root = largest or a < text_key)") & may_link(similarity))
             .select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct())
     links = stage(links.union(_verified(rest, classes, texts, idf, similarity)).distinct(), "near-links")
 
@@ -237,20 +249,17 @@ def _placed(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return stage(joined.withColumn("root", F.coalesce("root", "text_key")), "near-placed")
 
 
-def _may_link(a: str, b: str, similarity: float) -> Column:
-    """Whether two sketches agree often enough for texts of this similarity.
+def may_link(similarity: float) -> Column:
+    """Whether two texts can be similar enough, by their sketches and summed weights.
 
-    A sketch holds a few bits of every sample, one plane of bits after the other.
-    Pairs that fall short by three standard deviations are ruled out; samples
-    that differ look alike in all planes by chance once in 2 ** PLANES.
+    Texts differ in at least as many shingles of a weight as their sketches do in bits of
+    its plane, and similar texts differ in a small share of their summed weights.
     """
-    words = SAMPLES // 64
-    differ = F.lit(0)
-    for w in range(words):
-        bits = [F.col(a)[p * words + w].bitwiseXOR(F.col(b)[p * words + w]) for p in range(PLANES)]
-        differ += F.bit_count(reduce(Column.bitwiseOR, bits))
-    least = similarity - 3 * (similarity * (1 - similarity) / SAMPLES) ** 0.5
-    return differ <= (1 - least) * SAMPLES * (1 - 0.5**PLANES)
+    words = PLANE_BITS // 64
+    differ = reduce(Column.__add__, [
+        math.exp(-level * STEP) * F.bit_count(F.col("sketch_a")[w].bitwiseXOR(F.col("sketch")[w]))
+        for level in range(PLANES) for w in range(level * words, (level + 1) * words)])
+    return differ <= (F.col("weight_a") + F.col("weight")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
@@ -260,7 +269,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, idf, simil
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, n, text, hashes, count in text_shingles(batch.column(1)):
-                levels = _levels(idf.value, hashes, count)
+                levels = shingle_levels(idf.value, hashes, count)
                 order = np.lexsort((hashes, text))
                 ends = np.searchsorted(text, np.arange(n + 1))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), _binary(hashes[order], ends),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rxtide.llm.near_dedup import connected_components
 from rxtide.llm.tables import stage
-from rxtide.llm.textbytes import SpanHasher, chunks, mix, shingles, words
+from rxtide.llm.textbytes import SpanHasher, chunks, mix, parities, shingles, words
 from rxtide.session import ship_package
 
 PARITY_BITS = 1024
@@ -99,21 +99,6 @@ def signatures(sizes: np.ndarray, text: np.ndarray, hashes: np.ndarray, percent:
     return np.concatenate(found), np.concatenate(owner)
 
 
-def parities(n: int, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For every text, whether each of ``PARITY_BITS`` counters saw an odd number of n-grams.
-
-    Two sets differ in at least as many n-grams as their parities do in bits.
-    """
-    out = np.empty((n, PARITY_BITS // 8), dtype=np.uint8)
-    edges = np.searchsorted(text, np.arange(0, n + 256, 256))
-    for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-        rows = min(256, n - 256 * i)
-        at = (text[a:b] - 256 * i) * PARITY_BITS + (hashes[a:b] & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-        odd = np.bincount(at, minlength=rows * PARITY_BITS) & 1
-        out[256 * i : 256 * i + rows] = np.packbits(odd.astype(bool).reshape(rows, -1), axis=1)
-    return out.view(np.int64)
-
-
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Rows of 64-bit numbers, ``counts`` of them in each."""
     ends = np.append(0, np.cumsum(counts)).astype(np.int32)
@@ -141,9 +126,10 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 seen = seen if len(seen) < 1 << 20 else set()
                 found, owner = signatures(np.where(fresh, sizes, 0), text[fresh[text]], hashes[fresh[text]], percent)
                 order = np.argsort(owner, kind="stable")
+                bit = (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n), batch.column(1).slice(first, n), pa.array(sizes, pa.int64()),
-                     pa.array(keys.view(np.int64)), _lists(parities(n, text, hashes), np.full(n, WORDS)),
+                     pa.array(keys.view(np.int64)), _lists(parities(n, text, bit, PARITY_BITS), np.full(n, WORDS)),
                      _lists(found[order], np.bincount(owner, minlength=n))],
                     names=["doc_id", "text_key", "n_shingles", "set_key", "parity", "signatures"])
 

@@ -143,3 +143,17 @@ def shingles(hashes: np.ndarray, text: np.ndarray, width: int, n_texts: int) ->
         first[(np.cumsum(counts) - counts)[counts > 0]] = True
     keep = inside | (first & (counts[text] < width))
     return mix(out[keep]), text[keep]
+
+
+def parities(n: int, text: np.ndarray, bit: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``n`` texts, whether an odd number of its items names each bit (n x bits / 64).
+
+    ``text`` is sorted. Two texts differ in at least as many items as their parities do in bits.
+    """
+    out = np.empty((n, bits // 8), dtype=np.uint8)
+    edges = np.searchsorted(text, np.arange(0, n + 256, 256))
+    for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        rows = min(256, n - 256 * i)
+        odd = np.bincount((text[a:b] - 256 * i) * bits + bit[a:b], minlength=rows * bits) & 1
+        out[256 * i : 256 * i + rows] = np.packbits(odd.astype(bool).reshape(rows, -1), axis=1)
+    return out.view(np.int64)

@@ -10,10 +10,14 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from rxtide.llm.importance import sample_towards
+from rxtide.llm.near_dedup import (
+    COUNTERS, STEP, idf_levels, may_link, near_duplicate_groups, shingle_levels, sketches, text_shingles, weighted_jaccard,
+)
 from rxtide.llm.ngram_join import shared, similar_ngram_groups
 from rxtide.llm.prefix_trie import SpillingQueue, prefix_trie, subtree_totals
 
@@ -147,3 +151,33 @@ def test_totals_do_not_depend_on_memory():
     for limit in (3, 1000):
         (out,) = subtree_totals(iter([batch]), limit)
         assert out.to_pylist()[-1] == {"shard": b"t", "depth": 0, "node": b"t", "parent": None, "n_children": 40, "n_leaves": 40, "saved": 80}
+
+
+def test_near_duplicates_against_all_pairs(spark, rows):
+    """At least nine in ten pairs that are alike by plain comparison share a group; clearly different ones don't."""
+    sets = {}
+    for doc_id, text in rows:
+        w = (text or "").lower().split()
+        if doc_id and len(w) >= 10:
+            sets[doc_id] = {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    group = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(frame(spark, rows)).collect()}
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2)]
+    alike = [group[a] == group[b] for a, b, j in pairs if j >= 0.8]
+    assert len(alike) > 100 and sum(alike) >= 0.9 * len(alike)
+    assert not any(group[a] == group[b] for a, b, j in pairs if j < 0.1)
+
+
+def test_sketches_never_rule_out_similar_texts(spark):
+    """The bound on made-up edited texts, against their exact weighted similarity."""
+    rng, base = random.Random(6), prose(random.Random(6), 120)
+    texts = [" ".join(rng.choice("xyz") if rng.random() < edits / 500 else w for w in base) for edits in range(20) for _ in range(3)]
+    idf = idf_levels(np.random.default_rng(1).integers(0, 9, COUNTERS), 9)
+    ((_, n, text, hashes, count),) = text_shingles(pa.array(texts))
+    levels, bits = shingle_levels(idf, hashes, count), sketches(idf, n, text, hashes)
+    sets = [(hashes[text == i], levels[text == i]) for i in range(n)]
+    weights = [float(np.exp(w * STEP).sum()) for _, w in sets]
+    made = [(i, j, weighted_jaccard(sets[i], sets[j]), bits[i].tolist(), bits[j].tolist(), weights[i], weights[j]) for i, j in itertools.combinations(range(n), 2)]
+    table = spark.createDataFrame(made, "i int, j int, s double, sketch_a array<long>, sketch array<long>, weight_a double, weight double")
+    near, far = table.filter("s >= 0.8"), table.filter("s < 0.7")
+    assert near.count() > 50 and near.filter(~may_link(0.8)).count() == 0
+    assert far.count() > 50 and far.filter(may_link(0.8)).count() == 0
