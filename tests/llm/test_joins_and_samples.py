@@ -174,7 +174,8 @@ def test_sketches_never_rule_out_similar_texts(spark):
     idf = idf_levels(np.random.default_rng(1).integers(0, 9, COUNTERS), 9)
     ((_, n, text, hashes, count),) = text_shingles(pa.array(texts))
     levels, bits = shingle_levels(idf, hashes, count), sketches(idf, n, text, hashes)
-    sets = [(hashes[text == i], levels[text == i]) for i in range(n)]
+    order = np.lexsort((hashes, text))
+    sets = [(hashes[own], levels[own]) for own in (order[text[order] == i] for i in range(n))]
     weights = [float(np.exp(w * STEP).sum()) for _, w in sets]
     made = [(i, j, weighted_jaccard(sets[i], sets[j]), bits[i].tolist(), bits[j].tolist(), weights[i], weights[j]) for i, j in itertools.combinations(range(n), 2)]
     table = spark.createDataFrame(made, "i int, j int, s double, sketch_a array<long>, sketch array<long>, weight_a double, weight double")
