@@ -123,6 +123,31 @@ def test_main_text_leaves_the_frame_out(spark):
     assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: expected, 2: "", 3: "", 4: "a"}
 
 
+LONG = "<p>" + "A made-up paragraph of an article with a good many words in it. " * 4 + "</p>"
+
+
+def test_main_text_survives_loose_markup():
+    own = [LONG[3:-5], "Short end."]
+    pages = ["<html><head><title>T</title><body><nav><a>x</a></nav><article>" + LONG + "<p>Short end.</article>",
+             "<html><head><title>T</title>" + LONG + "<p>Short end.",
+             "<div class='has-sidebar'><article>" + LONG + "<p>Short end.</article><div class='sidebar'>" + LONG + "</div></div>",
+             "<div class='no-comments'>" + LONG + "<p>Short end.</div>"]
+    assert [main_text(page).split("\n") for page in pages] == [own] * 4
+
+
+def test_a_part_that_holds_all_dense_text_is_opened():
+    page = "<body><form>" + LONG * 2 + "<p>Short end.</p><div class='comments'>" + LONG * 2 + "</div></form><footer>Contact</footer>"
+    assert main_text(page).split("\n") == [LONG[3:-5]] * 2 + ["Short end."]
+    assert main_text("<div class='notice'>" + LONG + "</div><nav><a>x</a></nav>") == ""
+
+
+def test_density_cuts_off_unmarked_menus():
+    menu = "<div>" + "".join(f"<p><a href='/{i}'>Item {i}</a></p>" for i in range(8)) + "</div>"
+    page = "<body>" + menu + "<div><h1>Head</h1>" + LONG + "<div>" + LONG + "</div><p>Short end.</p></div>" + menu
+    assert main_text(page).split("\n") == ["Head", LONG[3:-5], LONG[3:-5], "Short end."]
+    assert len(main_text(page, threshold=0.0).split("\n")) == 20
+
+
 def test_main_text_goes_on_after_an_insert():
     long, last = ["A long paragraph of the article. " * 12] * 5, "A short closing paragraph that belongs to the article too."
     for insert in ("<aside>Advert</aside>", "<div class=ad><p>Advert</p></div>"):
