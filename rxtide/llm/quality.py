@@ -2,8 +2,11 @@
 
 Every text is measured with built-in column functions. Mergeable quantile
 sketches of the measures, one set per language and source, give each group its
-own limits: the quartiles widened by a multiple of their distance, as for
-outliers in a box plot. Groups with few documents use their language's merged
+own limits. Mean word length must lie within the quartiles widened by a multiple of
+their distance, as for outliers in a box plot. Shares of symbols and repeats are zero
+in most texts, so their quartiles often coincide; their limit lies one step above the
+group's bulk, which goes up the upper quantiles until they jump by more than that step.
+A source full of code or lists so keeps its texts. Groups with few documents use their language's merged
 sketches, and languages with few documents those of the whole corpus.
 """
 
@@ -17,14 +20,14 @@ from rxtide.llm.tables import stage
 WHITE = "\t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Measure, its expression, and the least distance of the quartiles that counts:
-# in most groups nearly all texts have the same share of symbols or repeats, none.
+# Each measure's expression and the least distance that sets a text apart from others.
 MEASURES = {
     "word_length": ("word_chars / n_words", 1.0),
     "symbol_share": ("n_symbols / n_words", 0.05),
     "dup_line_share": ("n_dup_lines / n_lines", 0.2),
     "repeat_share": ("n_repeat_words / n_words", 0.1),
 }
+UPPER = (0.5, 0.75, 0.8, 0.85, 0.9, 0.925, 0.95, 0.97, 0.98, 0.99, 0.995)
 
 
 def _count(value: Column) -> Column:
@@ -67,11 +70,17 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return out.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
 
 
+def _bulk_top(rungs: Column, step: float) -> Column:
+    """The last of rising quantiles before one that lies more than ``step`` higher."""
+    return F.aggregate(rungs, F.get(rungs, F.lit(0)), lambda top, x: F.when(x - top > step, top).otherwise(x))
+
+
 def group_limits(measured: DataFrame, spread: float = 3.0, min_docs: int = 100) -> DataFrame:
     """Lower and upper limit of every measure, per language and source.
 
     Texts that fail the base rules don't count. ``min_docs`` is the number of
-    documents from which a group's own sketches are used.
+    documents from which a group's own sketches are used, ``spread`` the multiple of the
+    quartiles' distance for word length.
     """
     passed = measured.filter(~F.col("base_failed"))
     own = passed.groupBy("lang", "source").agg(
@@ -86,9 +95,13 @@ def group_limits(measured: DataFrame, spread: float = 3.0, min_docs: int = 100)
     for m, (_, least) in MEASURES.items():
         sketch = (F.when(F.col("o.n") >= min_docs, F.col(f"o.{m}"))
                   .when(F.col("l.n") >= min_docs, F.col(f"l.{m}")).otherwise(F.col(f"a.{m}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(high - low, F.lit(least)) * spread
-        limits += [(low - reach).alias(f"{m}_min"), (high + reach).alias(f"{m}_max")]
+        if m == "word_length":
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            reach = F.greatest(high - low, F.lit(least)) * spread
+            limits += [(low - reach).alias(f"{m}_min"), (high + reach).alias(f"{m}_max")]
+        else:
+            rungs = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(q) for q in UPPER]))
+            limits += [F.lit(0.0).alias(f"{m}_min"), (_bulk_top(rungs, least) + least).alias(f"{m}_max")]
     return out.select(F.col("o.lang").alias("_lang"), F.col("o.source").alias("_source"), *limits)
 
 
