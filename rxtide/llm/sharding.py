@@ -43,13 +43,23 @@ def communication_matrix(rows: list[int], n_shards: int, seed: int) -> np.ndarra
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """A hypergeometric draw; above a thousand million rows, where the generator
-    stops, its normal approximation within the exact bounds."""
-    if good + bad < 10**9:
-        return int(rng.hypergeometric(good, bad, n)) if n else 0
-    share = good / (good + bad)
-    spread = (n * share * (1 - share) * (good + bad - n) / (good + bad - 1)) ** 0.5
-    return min(good, n, max(0, n - bad, round(rng.normal(n * share, spread))))
+    """How many of ``n`` rows drawn from ``good + bad`` are good: a hypergeometric draw.
+
+    The probabilities follow from each other by their ratios, outwards from the most
+    likely count. Counts beyond 12 standard deviations together hold less than the
+    generator's smallest step. This works for any number of rows.
+    """
+    low, high = max(0, n - bad), min(n, good)
+    if low >= high:
+        return low
+    total = good + bad
+    likely = (n + 1) * (good + 1) // (total + 2)
+    reach = 40 + int(12 * (n * (good / total) * (bad / total) * ((total - n) / (total - 1))) ** 0.5)
+    k = np.arange(max(low, likely - reach), min(high, likely + reach) + 1)
+    ratios = (good - k[:-1]) / (k[1:]) * ((n - k[:-1]) / (bad - n + k[1:]))
+    logs = np.concatenate([[0.0], np.cumsum(np.log(ratios))])
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return int(k[np.searchsorted(sums, rng.random() * sums[-1], side="right")])
 
 
 def shuffle_into_shards(df: DataFrame, n_shards: int = 8, seed: int = 17, rows_per_file: int = 1_000_000,
