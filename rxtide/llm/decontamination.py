@@ -65,7 +65,7 @@ class PassageIndex:
                     kept.append(ids[first + k])
                     passages.append(passage)
         size = np.array([len(p) for p in passages], dtype=np.int64)
-        edits = np.minimum((edit_share * size).astype(np.int64), np.maximum(0, (size - Q) // Q))
+        edits = (edit_share * size).astype(np.int64)
         need = size - Q + 1 - Q * edits
         hasher, grams = SpanHasher(4), [np.zeros(0, dtype=np.uint64)]
         for p in passages:
@@ -121,9 +121,10 @@ class PassageIndex:
             text, item, band = key // n_bands // n_items, key // n_bands % n_items, key % n_bands
             passage, edits = self.passages[item], int(self.edits[item])
             begin = (band - 1) * (edits + 1) - len(clean)
-            lo = max(int(ends[text]), begin - edits)
+            # After a match, only what follows it can hold the passage again.
+            lo = max(int(ends[text]), begin - edits, seen.get((text, item), 0))
             hi = min(int(ends[text + 1]), begin + 2 * (edits + 1) + len(passage) + edits)
-            if lo < seen.get((text, item), -1):
+            if hi - lo < len(passage) - edits:
                 continue
             match = align(passage, clean[lo:hi], edits)
             if match:
@@ -173,11 +174,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     length. The benchmark is searched for in blocks of ``block_chars`` characters, so
     an executor holds one bounded index at a time.
 
-    Null or empty texts and passages have no leaks. Repeated passages are each
-    reported, repeated rows each searched; a column ``leaks`` is replaced.
+    Null or empty texts have no leaks, nor have passages of fewer than ``Q`` bytes,
+    which many texts hold by chance. Repeated passages are each reported, also one
+    after the other in the same text, and repeated rows each searched; a column
+    ``leaks`` is replaced. An ``edit_share`` above 1 / (2 Q) is refused: such copies
+    need not share a q-gram with the passage.
     """
+    if not 0 <= edit_share <= 1 / (2 * Q):
+        raise ValueError(f"edit_share must lie between 0 and {1 / (2 * Q)}")
     out = docs.drop("leaks")
     leak = LEAK.format(id=benchmark.schema["item_id"].dataType.simpleString())
+    kind = pa.list_(pa.struct([("item_id", benchmark.select("item_id").limit(0).toArrow().schema.field(0).type),
+                               ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
     names = out.columns
     text_at = names.index("text")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
@@ -186,22 +194,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     for k, (ids, texts) in enumerate(_blocks(benchmark, block_chars)):
         shared = docs.sparkSession.sparkContext.broadcast(vars(PassageIndex.build(ids, texts, edit_share)))
         found.append(f"_leaks{k}")
-        out = _search(out.withColumn("_lower", F.lower("text")), shared, [*names, *found], f"{fields}, " + ", ".join(
+        out = _search(out.withColumn("_lower", F.lower("text")), shared, kind, [*names, *found], f"{fields}, " + ", ".join(
             f"{c} {leak}" for c in found))
     leaks = F.concat(*found) if found else F.array().cast(leak)
     return out.select(*names, leaks.alias("leaks"))
 
 
-def _search(docs: DataFrame, shared, names: list[str], schema: str) -> DataFrame:
+def _search(docs: DataFrame, shared, kind: pa.DataType, names: list[str], schema: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PassageIndex(**shared.value)
-        kind = None
         for batch in batches:
             leaks: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for text, item, start, end, edits in index.search(batch.column(batch.num_columns - 1)):
                 leaks[text].append({"item_id": index.ids[item], "start": start, "end": end, "edits": edits})
-            kind = pa.list_(pa.struct([("item_id", pa.int64() if isinstance((index.ids or [0])[0], int) else pa.string()),
-                                       ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(leaks, kind)], names=names)
 
     return docs.mapInArrow(search, schema)

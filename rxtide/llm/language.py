@@ -235,10 +235,14 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the share of the chosen language in the models' likelihoods over
     as many characters as the text has, 64 at most. Texts that are null or have no
-    letter get ``und``, a score of 0 and no bits. Other columns with those names
+    letter get ``und``, a score of 0 and no bits, as does every text if the model knows
+    no language. Other columns with those names
     are replaced; every row is judged by itself.
     """
     kept = docs.drop("lang_pred", "score", "bits", "accepted")
+    if not model.langs:
+        return kept.drop("text").withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "bits": F.lit(None).cast("double"),
+                                              "accepted": F.lit(False)})
     text_at = kept.columns.index("text")
     names = [*(c for c in kept.columns if c != "text"), "lang_pred", "score", "bits", "accepted"]
     blocks = model.blocks
@@ -268,13 +272,15 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def train_language_model(labelled: DataFrame, deviations: float = 6.0) -> LanguageModel:
     """Count all labelled texts and fit the models; rows without lang or text are left out.
 
+    Without any labelled text the model knows no language.
+
     All texts whose language the model finds set that language's limit: their mean
     bits per character and ``deviations`` standard deviations more.
     """
     labelled = labelled.select("lang", "text").filter("lang is not null and text is not null")
     counts = stage(count_runs(labelled), "language-runs")
     if counts.isEmpty():
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel([], [], [], np.zeros(0, dtype=np.float32))
     model = LanguageModel.fit(counts)
     usual = (predict_language(labelled, model).filter("lang = lang_pred").groupBy("lang")
              .agg(F.avg("bits").alias("mean"), F.coalesce(F.stddev_pop("bits"), F.lit(0.0)).alias("spread")).collect())

@@ -51,7 +51,12 @@ def _probability(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 
 
 def best_cut(p: np.ndarray, y: np.ndarray) -> float:
-    """The probability that divides best by F1, in the middle of the gap it lies in."""
+    """The probability that divides best by F1, in the middle of the gap it lies in.
+
+    Without a positive label nothing is known to reach any probability: infinity.
+    """
+    if not y.any():
+        return float("inf")
     order = np.argsort(-p)
     hits = np.cumsum(y[order])
     f1 = 2 * hits / (np.arange(1, len(y) + 1) + max(1, y.sum()))
@@ -120,7 +125,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], mo
     """Train on at most ``most_docs`` labelled documents, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and one 0/1 column per category, in the order of the
-    chain. Rows with a null label are left out.
+    chain. Rows with a null label are left out. Without any labelled document, or for a
+    category that no labelled document has, the chain says that no text belongs to it.
     """
     sample = (labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs))
@@ -140,7 +146,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], mo
     rows = (chosen.select("text", *[F.col(c).cast("double").alias(c) for c in categories])
             .mapInArrow(distinct, f"features binary, {fields}").toPandas())
     if not len(rows):
-        raise ValueError("no labelled document to learn from")
+        never = [np.append(np.zeros(j), -30.0) for j in range(len(categories))]
+        return ToxicityChain(categories, np.zeros(0, dtype=np.int64), never, [float("inf")] * len(categories))
     found = [np.frombuffer(x, dtype=np.int32) for x in rows["features"]]
     text = np.repeat(np.arange(len(found)), [len(x) for x in found])
     return ToxicityChain.fit(categories, text, np.concatenate(found).astype(np.int64), rows[categories].to_numpy())

@@ -6,6 +6,7 @@ import collections
 import random
 import re
 from collections import deque
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from rxtide.llm.language import predict_language, train_language_model
 from rxtide.llm.line_dedup import drop_shared_lines
 from rxtide.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from rxtide.llm.packing import TextEncoder, pack_documents, serve
-from rxtide.llm.quality import judge_quality
+from rxtide.llm.quality import group_limits, judge_quality, measure_texts
 from rxtide.llm.queries import tokenizer_path
-from rxtide.llm.sharding import communication_matrix, shuffle_into_shards
+from rxtide.llm.sharding import _draw, communication_matrix, shuffle_into_shards
+from rxtide.llm.tables import stage
 from rxtide.llm.textbytes import SpanHasher, chunks, lines, words
 from rxtide.llm.toxicity import predict_toxicity, train_toxicity
 
@@ -77,6 +79,18 @@ def test_shards_are_exact_and_keep_every_row(spark, odd):
     assert shuffle_into_shards(odd.limit(0), 3).count() == 0
 
 
+def test_draws_follow_the_hypergeometric_law():
+    rng = np.random.default_rng(3)
+    counts = np.bincount([_draw(rng, 5, 4, 6) for _ in range(20_000)], minlength=6)
+    exact = np.array([comb(5, k) * comb(4, 6 - k) if k >= 2 else 0 for k in range(6)]) / comb(9, 6)
+    assert np.abs(counts / 20_000 - exact).max() < 0.02
+    # Far more rows than fit in 32 bits: a tenth of them in one shard, a million in the file.
+    large = np.array([_draw(rng, 10**11, 9 * 10**11, 10**6) for _ in range(2_000)])
+    assert abs(large.mean() - 100_000) < 40 and abs(large.std() - 300) < 20
+    matrix = communication_matrix([4 * 10**9, 10**6, 0], 7, seed=2)
+    assert matrix.sum(axis=1).tolist() == [4 * 10**9, 10**6, 0] and np.ptp(matrix.sum(axis=0)) <= 1
+
+
 def test_sharding_is_uniform(spark):
     """Over many seeds every row lands in every shard about equally often."""
     hits = np.zeros((6, 2))
@@ -123,6 +137,21 @@ def test_main_text_leaves_the_frame_out(spark):
     assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: expected, 2: "", 3: "", 4: "a"}
 
 
+def test_limits_follow_a_groups_habits(spark):
+    def text(i, marks, every):
+        return " ".join(w + "#" * (marks and k % every == 0) for k, w in enumerate(prose(i, 100).split()))
+
+    # Every fifth text of the second source holds some symbols; a few of each source are full of them.
+    rows = [(i, text(i, False, 1), "en", "plain") for i in range(200)]
+    rows += [(i, text(i, i % 5 == 0, 25), "en", "code") for i in range(200, 400)]
+    rows += [(i, text(i, True, 2), "en", ("plain", "code")[i % 2]) for i in range(400, 416)]
+    measured = stage(measure_texts(frame(spark, rows)), "measures")
+    limits = {r["_source"]: r["symbol_share_max"] for r in group_limits(measured).collect()}
+    assert limits["plain"] == pytest.approx(0.05) and limits["code"] == pytest.approx(0.09)
+    out = {r["doc_id"]: r["kept"] for r in judge_quality(frame(spark, rows)).collect()}
+    assert all(out[i] for i in range(400)) and not any(out[i] for i in range(400, 416))
+
+
 LONG = "<p>" + "A made-up paragraph of an article with a good many words in it. " * 4 + "</p>"
 
 
@@ -189,6 +218,14 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert predict_toxicity(odd, chain).count() == 8
 
 
+def test_nothing_to_learn_from(spark, odd):
+    labels = spark.createDataFrame([(5, 0)], "doc_id long, toxic int")
+    for chain in (train_toxicity(odd, labels, ["toxic"]), train_toxicity(odd, labels.limit(0), ["toxic"])):
+        assert [r["is_toxic"] for r in predict_toxicity(odd, chain).collect()] == [False] * 8
+    out = predict_language(odd, train_language_model(odd.limit(0)))
+    assert {(r["lang_pred"], r["score"], r["bits"], r["accepted"]) for r in out.collect()} == {("und", 0.0, None, False)}
+
+
 def test_language_on_held_out_texts(spark, odd):
     swap = str.maketrans("aeiou", "ouaei")
     rows = [(i, prose(i, 30).translate(swap) if i % 2 else prose(i, 30), "yy" if i % 2 else "xx", "a") for i in range(200)]
@@ -292,6 +329,17 @@ def test_leaks_within_the_edit_budget(spark, odd):
     assert find_leaks(odd, benchmark.limit(0)).filter(F.size("leaks") > 0).count() == 0
 
 
+def test_repeated_passages_are_each_found(spark):
+    passage = prose(500, 30)
+    rows = [(1, " ".join([passage] * 3), "en", "a"), (2, passage + " " + prose(1, 40) + " " + passage, "en", "a")]
+    benchmark = spark.createDataFrame([(7, passage)], "item_id int, text string")
+    out = {r["doc_id"]: r["leaks"] for r in find_leaks(frame(spark, rows), benchmark).collect()}
+    assert [x["start"] for x in out[1]] == [k * (len(passage) + 1) for k in range(3)] and len(out[2]) == 2
+    assert {x["item_id"] for x in out[1]} == {7}
+    with pytest.raises(ValueError, match="edit_share"):
+        find_leaks(frame(spark, rows), benchmark, edit_share=0.2)
+
+
 def test_alignment_matches_the_full_table():
     rng = random.Random(4)
     for _ in range(200):
