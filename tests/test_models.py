@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime
 import dataclasses
 import math
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rxtide.operators import events as ev
 from rxtide.operators import features as ft
@@ -40,6 +42,17 @@ def test_flat_curve_has_no_floor(spark):
     assert fit["rate"] == 0.0 and fit["floor"] is None and fit["half_life"] is None
 
 
+def test_many_curves_are_fitted_together(spark):
+    # One curve takes well under a millisecond, so thousands don't keep a task busy for minutes.
+    n, rate = 6000, F.lit(0.1) * (1 + F.col("event") % 9)
+    pts = spark.range(n * 20).select((F.col("id") % n).alias("event"), F.floor(F.col("id") / n).cast("int").alias("t"))
+    df = pts.withColumn("price_index", 0.3 + 0.7 * F.exp(-rate * F.col("t")))
+    start = time.monotonic()
+    fits = fit_erosion(df, ["event"]).withColumn("off", F.greatest(F.abs(F.col("rate") - rate), F.abs(F.col("floor") - 0.3)))
+    assert fits.agg(F.count("*"), F.max("off") < 1e-3).first() == (n, True)
+    assert time.monotonic() - start < 30
+
+
 def test_loe_candidate_window(spark):
     rows = [("a", "N", datetime.date(2005, 1, 5)), ("a", "A", datetime.date(2019, 1, 1)),
             ("b", "N", datetime.date(2005, 1, 5)), ("b", "A", datetime.date(2022, 12, 31)),
