@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from rxtide.functions import canonical_ingredient, directory_key, lenient_double, lenient_long
@@ -23,6 +25,17 @@ def test_lenient_amounts(spark):
     assert one_col(spark, values, lenient_double) == [1.5, 2.0, None, 0.1, None, None, None, None]
 
 
+def test_long_whole_numbers_and_all_white_space(spark):
+    values = ["\t+7\x0b\n", "\f-0 \r", "9223372036854775807", "9223372036854775808", "1" * 30, "1" * 40, "1 2", "\u00a05"]
+    assert one_col(spark, values, lenient_long) == [7, 0, 2**63 - 1, None, None, None, None, None]
+
+
+def test_blanks_inside_a_value_are_read_once(spark):
+    start = time.monotonic()
+    assert one_col(spark, [f"{i}{' ' * 100_000}x" for i in range(20)], lenient_double) == [None] * 20
+    assert time.monotonic() - start < 20
+
+
 def test_directory_key(spark):
     values = ["71-155", "123456-1", "1-2-3", "", None, "0102-0473", "102-473", "00102-473", "0102-"]
     assert one_col(spark, values, directory_key) == [
