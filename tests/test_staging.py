@@ -99,3 +99,33 @@ def test_staging_partitions_by_year_and_state(spark, tmp_path):
     assert parts == ["year=2020", "year=2021"]
     pruned = jobs.read_staged(spark, zone, years=[2021])
     assert pruned.select(F.collect_set("state")).first()[0] == ["CA"]
+
+
+def by_state(spark, scattered):
+    """Four rows of each of as many states as there are tasks, state by state or scattered."""
+    n = spark.sparkContext.defaultParallelism
+    states = [f"S{i % n if scattered else i // 4}" for i in range(4 * n)]
+    rows = [claim(state=s, ndc=f"{i:011d}", number_of_prescriptions="x" if i % 5 == 0 else "5") for i, s in enumerate(states)]
+    return frame(spark, rows).repartitionByRange(n, "ndc") if scattered else frame(spark, rows)
+
+
+def test_claims_landed_by_state_are_staged_without_a_shuffle(spark, tmp_path):
+    ordered, scattered = by_state(spark, False), by_state(spark, True)
+    assert jobs.lies_by_partition(ordered, min_rows=4)
+    assert not jobs.lies_by_partition(ordered)  # too few rows for a file of their own
+    assert not jobs.lies_by_partition(scattered, min_rows=4)
+    assert not jobs.lies_by_partition(ordered.limit(0), min_rows=4)
+    zones = []
+    for i, rebalance in enumerate((False, True)):
+        before = spark.conf.get(jobs.OPEN_FILES)
+        jobs.stage_claims(ordered, str(tmp_path / f"zone{i}"), rebalance)
+        assert spark.conf.get(jobs.OPEN_FILES) == before
+        zones.append(sorted(map(str, jobs.read_zone(spark, str(tmp_path / f"zone{i}")).collect())))
+    assert zones[0] == zones[1] and len(zones[0]) == ordered.count()
+
+
+def test_only_quarantined_rows_store_their_raw_text(spark, tmp_path):
+    zone = str(tmp_path / "zone")
+    jobs.stage_claims(frame(spark, [claim(), claim(number_of_prescriptions="x")]), zone)
+    stored = jobs.read_zone(spark, zone).select(jobs.ZONE_COLUMN, "_raw_rx", "_raw_total_amt").collect()
+    assert sorted(map(tuple, stored), key=str) == [("quarantine", "x", "50.0"), ("staged", None, None)]
