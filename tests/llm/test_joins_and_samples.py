@@ -18,7 +18,7 @@ from rxtide.llm.importance import sample_towards
 from rxtide.llm.near_dedup import (
     COUNTERS, STEP, idf_levels, may_link, near_duplicate_groups, shingle_levels, sketches, text_shingles, weighted_jaccard,
 )
-from rxtide.llm.ngram_join import shared, similar_ngram_groups
+from rxtide.llm.ngram_join import WORDS, pairs_apart, shared, similar_ngram_groups
 from rxtide.llm.prefix_trie import SpillingQueue, prefix_trie, subtree_totals
 
 DOCS = "doc_id long, text string, n_shingles string, `rank` int, row long"
@@ -69,6 +69,16 @@ def test_similar_groups_match_all_pairs(spark, rows, percent):
     assert similar_ngram_groups(frame(spark, rows[:0] or rows).limit(0)).count() == 0
 
 
+def test_pairs_that_share_many_signatures_are_found_once(spark):
+    """Made-up sets: 40 share 50 signatures, and 3 share 5 that are less common."""
+    crowd = [(s, k, k) for s in range(50) for k in range(40)]
+    placed = spark.createDataFrame(crowd + [(s, k, k) for s in range(-5, 0) for k in (0, 50, 51)], "signature long, set_key long, root long")
+    classes = spark.createDataFrame([(k, 100, [0] * WORDS) for k in range(52)], "set_key long, n long, p array<long>")
+    found = [tuple(r) for r in pairs_apart(placed, classes, 85).collect()]
+    assert set(found) == {*itertools.combinations(range(40), 2), (0, 50), (0, 51), (50, 51)}
+    assert len(found) == 40 * 39 // 2 + 3 * 5
+
+
 def test_shared_signatures_are_found_across_batches():
     sets = [(1, 5), (1, 5), (2, 1), (2, 2), (2, 2), (2, 9), (3, 4), (4, 4), (4, 6)]
     for size in range(1, 10):
