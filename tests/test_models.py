@@ -287,6 +287,19 @@ def test_global_trees_beat_a_constant_on_held_out_quarters(spark):
     assert all(again[(r["state"], r["ingredient"], r["quarter_idx"])] == r["y_pred"] for r in pred)
 
 
+def test_tree_fits_get_tasks_by_rows_not_by_files(spark):
+    from rxtide.operators import trees
+
+    # Made-up series of a small panel that lies in many pieces.
+    rows = [(f"S{s}", "m", q, 2018 + q // 4, q % 4 + 1, 100 * (s + 1) + q, 0) for s in range(12) for q in range(24)]
+    df = spark.createDataFrame(rows, "state string, ingredient string, quarter_idx int, year int, "
+                                     "quarter int, prescriptions long, n_suppressed_rows long")
+    panel = ft.lag_features(df).repartition(16)
+    pred = trees.predict_global_gbt(panel, trees.TreeConfig("check", trees=1, depth=1))
+    assert pred.count() == 12 * 4
+    assert pred.rdd.getNumPartitions() <= 4  # at most one task for each fold's model
+
+
 def test_band_coverage_counts_inclusive_bounds(spark):
     fc_rows = [("CA", "m", 1, 20, 100.0, 90.0, 110.0), ("CA", "m", 2, 21, 100.0, 80.0, 120.0),
                ("TX", "m", 1, 20, 50.0, 40.0, 60.0), ("TX", "m", 2, 21, 50.0, 45.0, 55.0)]
