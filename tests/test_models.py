@@ -287,6 +287,22 @@ def test_global_trees_beat_a_constant_on_held_out_quarters(spark):
     assert all(again[(r["state"], r["ingredient"], r["quarter_idx"])] == r["y_pred"] for r in pred)
 
 
+def test_tree_count_is_found_with_at_most_two_fits():
+    from rxtide.operators import trees
+
+    def search(curve):
+        fits = []
+        best = trees.best_tree_count(lambda n: fits.append(n) or curve[:n], 60)
+        return best, fits
+
+    falling = [1 / (k + 1) for k in range(60)]
+    assert search(falling) == (60, [16, 60])
+    assert search(falling[:5] + [1.0] * 55) == (5, [16])
+    # A number that a quarter more trees don't beat is kept, whatever comes much later.
+    assert search(falling[:10] + [1.0] * 49 + [0.0]) == (10, [16])
+    assert search(falling[:20] + [1.0] * 39 + [0.0]) == (20, [16, 60])
+
+
 def test_tree_fits_get_tasks_by_rows_not_by_files(spark):
     from rxtide.operators import trees
 
